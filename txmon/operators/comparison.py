@@ -18,14 +18,6 @@ _MAX_TRIGGER_DAYS = 31
 _PARTIAL = "_days"
 
 
-def _sum_field(arr: Column, field: str, zero: Column) -> Column:
-    return F.aggregate(arr, zero, lambda acc, p: acc + F.coalesce(p[field], zero))
-
-
-def _max_field(arr: Column, field: str) -> Column:
-    return F.aggregate(arr, F.lit(None).cast("double"), lambda acc, p: F.greatest(acc, p[field]))
-
-
 def _mean(total: Column, n: Column) -> Column:
     return F.when(n > 0, total.cast("double") / n)
 
@@ -88,18 +80,33 @@ def window_comparison(
 
     as_of = F.col("as_of")
     m, y = as_of_bounds(as_of)
-    trigger = F.filter(arr, lambda p: (p["day"] > m) & (p["day"] <= as_of))
-    on_day = F.filter(arr, lambda p: p["day"] == as_of)
-    lookback = F.filter(arr, lambda p: (p["day"] > y) & (p["day"] <= m))
-    zero_dec, zero_long = F.lit(0).cast(dec), F.lit(0).cast("long")
+    zero_dec, zero_long, no_peak = F.lit(0).cast(dec), F.lit(0).cast("long"), F.lit(None).cast("double")
+
+    def step(acc, p):
+        in_trigger = (p["day"] > m) & (p["day"] <= as_of)
+        in_lookback = (p["day"] > y) & (p["day"] <= m)
+        total = F.coalesce(p["total"], zero_dec)
+        return F.struct(
+            F.when(in_trigger, acc["tt"] + total).otherwise(acc["tt"]).alias("tt"),
+            F.when(in_trigger, acc["tn"] + p["n"]).otherwise(acc["tn"]).alias("tn"),
+            F.when(p["day"] == as_of, F.greatest(acc["tp"], p["peak"])).otherwise(acc["tp"]).alias("tp"),
+            F.when(in_lookback, acc["lt"] + total).otherwise(acc["lt"]).alias("lt"),
+            F.when(in_lookback, acc["ln"] + p["n"]).otherwise(acc["ln"]).alias("ln"),
+            F.when(in_lookback, F.greatest(acc["lp"], p["peak"])).otherwise(acc["lp"]).alias("lp"),
+        )
 
-    stats = dated.select(
+    start_acc = F.struct(
+        zero_dec.alias("tt"), zero_long.alias("tn"), no_peak.alias("tp"),
+        zero_dec.alias("lt"), zero_long.alias("ln"), no_peak.alias("lp"),
+    )
+    acc = F.aggregate(arr, start_acc, step).alias("_acc")
+    stats = dated.select(*keys, "as_of", acc).select(
         *keys,
         "as_of",
-        _mean(_sum_field(trigger, "total", zero_dec), _sum_field(trigger, "n", zero_long)).alias("trigger_avg"),
-        _max_field(on_day, "peak").alias("trigger_peak"),
-        _mean(_sum_field(lookback, "total", zero_dec), _sum_field(lookback, "n", zero_long)).alias("lookback_avg"),
-        _max_field(lookback, "peak").alias("lookback_peak"),
+        _mean(F.col("_acc.tt"), F.col("_acc.tn")).alias("trigger_avg"),
+        F.col("_acc.tp").alias("trigger_peak"),
+        _mean(F.col("_acc.lt"), F.col("_acc.ln")).alias("lookback_avg"),
+        F.col("_acc.lp").alias("lookback_peak"),
     )
     return stats.select(
         *keys,
