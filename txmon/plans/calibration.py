@@ -79,12 +79,12 @@ def with_metric(thresholds_df: DataFrame, metric: str) -> DataFrame:
     return thresholds_df.select(F.lit(metric).alias("metric"), *SEGMENT_PAIR, "percentile", "threshold")
 
 
-def segmented_calibration_ledger(reg: Registry) -> DataFrame:
-    return attach_segments(calibration_ledger(reg), segments_for(reg))
+def segmented_calibration_ledger(reg: Registry, segments: DataFrame | None = None) -> DataFrame:
+    return attach_segments(calibration_ledger(reg), segments if segments is not None else segments_for(reg))
 
 
-def calibration_comparison(reg: Registry) -> DataFrame:
-    return behaviour_comparison(segmented_calibration_ledger(reg))
+def calibration_comparison(reg: Registry, segments: DataFrame | None = None) -> DataFrame:
+    return behaviour_comparison(segmented_calibration_ledger(reg, segments))
 
 
 def _checkpointed(df: DataFrame) -> DataFrame:
@@ -119,8 +119,9 @@ def calibration_points_peak_job(spark: SparkSession, folder: str) -> DataFrame:
     return calibration_points(calibration_comparison(Registry(spark, folder)), "peak")
 
 
-def all_thresholds(reg: Registry, approximate: bool = False) -> DataFrame:
-    points = _checkpointed(long_points(calibration_comparison(reg)))
+def all_thresholds(reg: Registry, approximate: bool = False, segments: DataFrame | None = None) -> DataFrame:
+    """Thresholds of both metrics; ``segments`` defaults to the segmentation of the default year."""
+    points = _checkpointed(long_points(calibration_comparison(reg, segments)))
     return thresholds(points, approximate)
 
 

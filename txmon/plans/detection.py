@@ -97,7 +97,7 @@ class DetectionInputs:
 
     def write(self) -> "DetectionInputs":
         write_headed(segments_for(self.reg), self.segments_path)
-        long = all_thresholds(self.reg)
+        long = all_thresholds(self.reg, segments=self.segments())
         write_headed(metric_thresholds(long, "avg"), self.avg_path)
         write_headed(metric_thresholds(long, "peak"), self.peak_path)
         return self
