@@ -78,3 +78,18 @@ def test_matches_reference_sql(spark, sf001, name):
     assert sorted(got.columns) == sorted(cols)
     actual = [tuple(r[c] for c in cols) for r in got.collect()]
     assert_same_rows(name, expected, actual)
+
+
+ODD_ROW_QUERIES = ["eligible_transactions", "holder_profiles", "fund_rules", "daily_fx_series", "usd_ledger_build",
+                   "holder_segmentation", "eligibility_audit", "feed_quality_report"]
+
+
+@pytest.mark.parametrize("name", ODD_ROW_QUERIES)
+def test_odd_rows_match_reference_sql(spark, name):
+    """The small tables with NULLs, repeated rows and repeated keys."""
+    from conftest import data_root
+
+    folder = f"{data_root()}/odd"
+    cols, expected = duck(folder, oracle_queries()[name])
+    got = JOBS[name](spark, folder)
+    assert_same_rows(name, expected, [tuple(r[c] for c in cols) for r in got.collect()])
