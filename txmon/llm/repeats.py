@@ -215,8 +215,8 @@ def _removed(rows: DataFrame, kept: list[str], text: bool) -> DataFrame:
     """Take the runs of string starts in ``__runs`` out of ``__text``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in _cut(batch, len(kept)):
-                yield pa.RecordBatch.from_arrays([*part[0], *(part[1] if text else part[1][:-1])], names=names)
+            for part in _cut(batch, len(kept), text):
+                yield pa.RecordBatch.from_arrays(part, names=names)
 
     source = rows.select(*[F.col(f"`{c}`") for c in kept], "__text", F.col("__runs.first").alias("__first"),
                          F.col("__runs.size").alias("__size"))
@@ -228,9 +228,9 @@ def _removed(rows: DataFrame, kept: list[str], text: bool) -> DataFrame:
     return source.mapInArrow(run, schema)
 
 
-def _cut(batch: pa.RecordBatch, n: int) -> Iterator[tuple[list[pa.Array], list[pa.Array]]]:
+def _cut(batch: pa.RecordBatch, n: int, text: bool) -> Iterator[list[pa.Array]]:
     every, limits = texts_of(batch.column(n))
-    for a, b in steps(limits, 8 << 20):
+    for a, b in steps(limits):
         own = batch.slice(a, b - a)
         data, bounds = every[limits[a]:limits[b]], limits[a:b + 1] - limits[a]
         firsts, sizes = own.column(n + 1), own.column(n + 2)
@@ -248,9 +248,9 @@ def _cut(batch: pa.RecordBatch, n: int) -> Iterator[tuple[list[pa.Array], list[p
         removed = total[bounds[1:]] - total[bounds[:-1]]
         offsets = (bounds - total[bounds]).astype(np.int32)
         left = pa.Array.from_buffers(pa.binary(), len(own), [None, pa.py_buffer(offsets), pa.py_buffer(data[~covered])])
-        texts = pa.array((x.as_py().decode(errors="ignore") for x in left), pa.string())
-        yield own.columns[:n], [pa.array(np.diff(bounds)), pa.array(removed),
-                                pa.array(spans[bounds[1:]] - spans[bounds[:-1]]), left, texts]
+        texts = [pa.array((x.as_py().decode(errors="ignore") for x in left), pa.string())] if text else []
+        yield [*own.columns[:n], pa.array(np.diff(bounds)), pa.array(removed),
+               pa.array(spans[bounds[1:]] - spans[bounds[:-1]]), left, *texts]
 
 
 def strip_repeats(spark: SparkSession, folder: str) -> DataFrame:
