@@ -57,9 +57,14 @@ def test_bpe_equals_tiktoken_and_decodes(spark, docs, texts):
 
 
 def test_bpe_appends_to_known_prefixes():
-    encoder = bpe.Encoder(bpe.read_ranks(bpe.default_ranks()))
-    whole = b"incomprehensibilities"
-    assert encoder.last_tokens(whole, encoder.last_tokens(whole[:9])) == encoder.last_tokens(whole)
+    encoder, whole = bpe.Encoder(bpe.read_ranks(bpe.default_ranks())), b"incomprehensibilities"
+    fresh, grown = [-1] + [None] * len(whole), [-1] + [None] * 9
+    encoder.last_token(whole[:9], 9, grown)
+    grown += [None] * (len(whole) - 9)
+    assert encoder.last_token(whole, len(whole), grown) == encoder.last_token(whole, len(whole), fresh)
+    assert all(a == b for a, b in zip(grown, fresh) if a is not None and b is not None)
+    long = "é" * 20_000 + "ab" * 20_000
+    assert b"".join(encoder.tokens[i] for i in encoder.encode([long])[0]) == long.encode()
 
 
 def test_sharding_moves_rows_only_to_the_new_shard(spark, docs):

@@ -29,9 +29,9 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: A space after other text always starts a new piece, so texts are first cut there, which is cheap.
 WORD_BREAK = re.compile(r"(?<=\S)(?= )")
 #: Words that a Python worker remembers before it starts afresh.
-REMEMBERED = 300_000
+REMEMBERED = 600_000
 #: Bytes of text whose unknown pieces are encoded together.
-STEP = 8 << 20
+STEP = 4 << 20
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -55,6 +55,7 @@ class Encoder:
         for token, rank in ranks.items():
             if len(token) > 1:
                 self.left[rank], self.right[rank] = self._halves(token)
+        self.sizes = {rank: len(token) for token, rank in ranks.items()}
         self.words: dict[str, list[int]] = {}
         self.pairs: dict[int, bool] = {}
 
@@ -83,30 +84,35 @@ class Encoder:
             else:
                 return True
 
-    def last_tokens(self, piece: bytes, known: list[int] | None = None) -> list[int]:
-        """The last token of each prefix of ``piece``, the empty one (-1) included.
+    def last_token(self, piece: bytes, end: int, last: list[int | None]) -> int:
+        """The last token of ``piece[:end]``, kept in ``last`` together with those of the prefixes it rests on.
 
-        ``known`` holds the answer for an unchanged prefix, such as the piece before an append or the bytes before
-        an edit; only longer prefixes are worked out.
+        ``last`` has an entry per prefix, -1 for the empty one and None where nothing is known yet. Entries hold for any
+        text that starts with the same bytes, so appended or edited text keeps those before its first new byte.
         """
-        last, get, width, pairs = known or [-1], self.ranks.get, self.width, self.pairs
-        for end in range(len(last), len(piece) + 1):
-            for start in range(max(0, end - self.longest), end):
-                token = get(piece[start:end])
-                if token is None:
-                    continue
-                valid = start == 0 or pairs.get(pair := last[start] * width + token)
+        get, width, pairs = self.ranks.get, self.width, self.pairs
+        for start in range(max(0, end - self.longest), end):
+            token = get(piece[start:end])
+            if token is None:
+                continue
+            if start:
+                before = last[start]
+                if before is None:
+                    before = self.last_token(piece, start, last)
+                pair = before * width + token
+                valid = pairs.get(pair)
                 if valid is None:
-                    valid = pairs[pair] = self.stand_together(last[start], token)
-                if valid:
-                    last.append(token)
-                    break
-        return last
+                    valid = pairs[pair] = self.stand_together(before, token)
+                if not valid:
+                    continue
+            last[end] = token
+            return token
+        raise ValueError("the vocabulary lacks a single byte")
 
     def encode_pieces(self, pieces: set[str]) -> dict[str, list[int]]:
         """Token ids of each piece. In sorted order, a piece starts from the prefix it shares with the one before."""
-        found, before, last = {}, b"", [-1]
-        if len(self.pairs) > 2 * REMEMBERED:
+        found, before, last, sizes = {}, b"", [-1], self.sizes
+        if len(self.pairs) > REMEMBERED:
             self.pairs.clear()
         for raw in sorted(map(str.encode, pieces)):
             token = self.ranks.get(raw)
@@ -116,11 +122,17 @@ class Encoder:
             same, most = 0, min(len(raw), len(before))
             while same < most and raw[same] == before[same]:
                 same += 1
-            before, last = raw, self.last_tokens(raw, last[:same + 1])
+            before, last = raw, last[:same + 1] + [None] * (len(raw) - same)
+            for end in range(self.longest, len(raw), self.longest):  # keeps the recursion shallow in long pieces
+                if last[end] is None:
+                    self.last_token(raw, end, last)
             ids, end = [], len(raw)
             while end:
-                ids.append(last[end])
-                end -= len(self.tokens[last[end]])
+                token = last[end]
+                if token is None:
+                    token = self.last_token(raw, end, last)
+                ids.append(token)
+                end -= sizes[token]
             found[raw.decode()] = ids[::-1]
         return found
 
@@ -182,7 +194,7 @@ def decoded(tokens: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     source = tokens.select(*[F.col(f"`{c}`") for c in kept])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        raw = vocabulary.encoder().tokens
+        raw = {rank: token for token, rank in vocabulary.ranks.value.items()}
         for batch in batches:
             lists = batch.column(kept.index("ids"))
             texts = pa.array((b"".join([raw[i] for i in x.values.to_numpy().tolist()]) if x.is_valid else b""
