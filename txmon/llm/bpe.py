@@ -9,9 +9,9 @@ from __future__ import annotations
 
 import base64
 import gc
+import hashlib
 import os
 import re
-import uuid
 from collections.abc import Iterator
 from itertools import chain
 
@@ -29,7 +29,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: A space after other text always starts a new piece, so texts are first cut there, which is cheap.
 WORD_BREAK = re.compile(r"(?<=\S)(?= )")
 #: Words that a Python worker remembers before it starts afresh.
-REMEMBERED = 600_000
+REMEMBERED = 350_000
 #: Bytes of text whose unknown pieces are encoded together.
 STEP = 4 << 20
 
@@ -158,8 +158,9 @@ class Vocabulary:
     """A rank file read once and sent to the workers, each of which builds one encoder from it."""
 
     def __init__(self, spark: SparkSession, rank_file: str, pattern: str = SPLIT):
-        self.key, self.pattern = uuid.uuid4().hex, pattern
-        self.ranks = spark.sparkContext.broadcast(read_ranks(rank_file))
+        ranks = read_ranks(rank_file)
+        self.key, self.pattern = hashlib.sha256(repr((pattern, sorted(ranks.items()))).encode()).hexdigest(), pattern
+        self.ranks = spark.sparkContext.broadcast(ranks)
 
     def encoder(self) -> Encoder:
         if self.key not in _ENCODERS:
