@@ -29,9 +29,9 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: A space after other text always starts a new piece, so texts are first cut there, which is cheap.
 WORD_BREAK = re.compile(r"(?<=\S)(?= )")
 #: Words that a Python worker remembers before it starts afresh.
-REMEMBERED = 350_000
+REMEMBERED = 250_000
 #: Bytes of text whose unknown pieces are encoded together.
-STEP = 4 << 20
+STEP = 2 << 20
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -165,7 +165,6 @@ class Vocabulary:
     def encoder(self) -> Encoder:
         if self.key not in _ENCODERS:
             _ENCODERS.clear()
-            gc.disable()  # many small lists and no cycles: looking for garbage only costs time
             _ENCODERS[self.key] = Encoder(self.ranks.value, self.pattern)
         return _ENCODERS[self.key]
 
@@ -180,7 +179,11 @@ def encoded(docs: DataFrame, vocabulary: Vocabulary, keep: list[str] | None = No
         encoder, (_, bounds) = vocabulary.encoder(), texts_of(texts)
         parts = []
         for first, last in steps(bounds, STEP):
-            ids = encoder.encode([t.decode() for t in texts[first:last].to_pylist()])
+            gc.disable()  # encoding makes many small lists and no cycles, so looking for garbage only costs time
+            try:
+                ids = encoder.encode([t.decode() for t in texts[first:last].to_pylist()])
+            finally:
+                gc.enable()
             sizes = np.fromiter(map(len, ids), np.int32, len(ids))
             flat = np.fromiter(chain.from_iterable(ids), np.int32, int(sizes.sum()))
             parts.append(pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), flat))
