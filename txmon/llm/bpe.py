@@ -189,7 +189,11 @@ def encoded(docs: DataFrame, vocabulary: Vocabulary, keep: list[str] | None = No
             parts.append(pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), flat))
         return [pa.concat_arrays(parts)]
 
-    return with_columns(docs, "ids array<int>", compute, keep)
+    def forget() -> None:
+        vocabulary.encoder().words.clear()
+        vocabulary.encoder().pairs.clear()
+
+    return with_columns(docs, "ids array<int>", compute, keep, forget)
 
 
 def decoded(tokens: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -31,11 +31,12 @@ def fold(id_column: str, parts: int) -> Column:
     return F.crc32(F.coalesce(F.col(id_column).cast("string"), F.lit("")).cast("binary")) % parts
 
 
-def with_columns(df: DataFrame, fields: str, compute: Callable, keep: list[str] | None = None) -> DataFrame:
+def with_columns(df: DataFrame, fields: str, compute: Callable, keep: list[str] | None = None,
+                 done: Callable | None = None) -> DataFrame:
     """Append columns computed from ``text`` by ``compute``, batch by batch, in place of columns of the same name.
 
     ``compute`` takes the batch's text as a binary Arrow array without NULLs and returns one Arrow array per
-    field. ``keep`` names the input columns to return (default: all).
+    field. ``keep`` names the input columns to return (default: all). ``done`` is called as a task ends, to let go of what it kept.
     """
     types = df.sparkSession.createDataFrame([], fields).schema
     new = [f.name for f in types]
@@ -51,6 +52,8 @@ def with_columns(df: DataFrame, fields: str, compute: Callable, keep: list[str]
             if batch.num_rows:
                 yield pa.RecordBatch.from_arrays(
                     [*batch.columns[:-1], *compute(batch.column(len(kept)))], names=[*kept, *new])
+        if done:
+            done()
 
     return source.mapInArrow(run, schema)
 

@@ -87,13 +87,16 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -60, 60)))
 
 
-def telling_terms(text: np.ndarray, term: np.ndarray, label: np.ndarray, most: int = KEPT) -> np.ndarray:
+def telling_terms(rows: list[np.ndarray], label: np.ndarray, most: int = KEPT) -> np.ndarray:
     """The terms whose presence depends most on the label, by the chi-square statistic; rare ones are left out."""
-    n, positive = len(label), max(1, label.sum())
-    count = np.bincount(term, minlength=TERMS).astype(float)
-    hits = np.bincount(term, label[text], TERMS)
-    expected = count * positive / n
-    score = (hits - expected) ** 2 / np.maximum(expected * (1 - positive / n) * (1 - count / (n + 1)), 1e-9)
+    count, hits = np.zeros(TERMS), np.zeros(TERMS)
+    for row, positive in zip(rows, label):  # a row names a term once
+        count[row] += 1
+        if positive:
+            hits[row] += 1
+    share = max(1, label.sum()) / max(1, len(label))
+    expected = count * share
+    score = (hits - expected) ** 2 / np.maximum(expected * (1 - share) * (1 - count / (len(label) + 1)), 1e-9)
     score[(count < 5) | (score < 15)] = 0
     best = np.argsort(-score, kind="stable")[:most]
     return np.sort(best[score[best] > 0])
@@ -117,12 +120,13 @@ def fitted(labelled: DataFrame, label: str) -> Machine:
         for batch in batches:
             labels += batch.column(0).to_pylist()
             found += [np.frombuffer(x, np.int32) for x in batch.column(1).to_pylist()]
-        text = np.repeat(np.arange(len(found)), list(map(len, found)))
-        term, target = np.concatenate([np.zeros(0, np.int32), *found]).astype(np.int64), np.array(labels, float)
-        kept = telling_terms(text, term, target) if len(target) else np.zeros(0, np.int64)
+        target = np.array(labels, float)
+        kept = telling_terms(found, target)
         machine = Machine(kept)
         if len(target):
-            machine.fit(*machine.known(text, term), target)
+            own = [place[place >= 0] for place in (machine.place[row] for row in found)]
+            text = np.repeat(np.arange(len(own)), list(map(len, own)))
+            machine.fit(text, np.concatenate(own), target)
         yield pa.RecordBatch.from_arrays(
             [pa.array([machine.bias]), *(pa.array([x.tobytes()], pa.binary()) for x in (kept, machine.weights, machine.vectors))],
             names=["bias", "kept", "weights", "vectors"])
