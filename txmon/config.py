@@ -44,9 +44,6 @@ AMOUNT_DECIMAL = "decimal(38,6)"
 # Number of decimals that amounts and ratios are rounded to, and compared at.
 VALUE_SCALE = 6
 
-# Largest row count of a table that may be broadcast to every executor.
-BROADCAST_MAX_ROWS = 2_000_000
-
 
 @dataclass(frozen=True)
 class Period:

@@ -80,9 +80,12 @@ def increase_ratio(numerator: str | Column, denominator: str | Column, no_histor
 def value_volume_quadrant(
     daily_amount: str | Column, mean_amount: str | Column, daily_count: str | Column, mean_count: str | Column
 ) -> Column:
-    """'High'/'Low' Value, then 'High'/'Low' Volume, each High when at or above the peer mean."""
-    value = F.when(_col(daily_amount) >= _col(mean_amount), F.lit("High Value")).otherwise(F.lit("Low Value"))
-    volume = F.when(_col(daily_count) >= _col(mean_count), F.lit("High Volume")).otherwise(F.lit("Low Volume"))
+    """'High'/'Low' Value, then 'High'/'Low' Volume, each High when at or above the peer mean at six decimals."""
+    def reaches(rate: str | Column, mean: str | Column) -> Column:
+        return F.round(_col(rate), 6) >= F.round(_col(mean), 6)
+
+    value = F.when(reaches(daily_amount, mean_amount), F.lit("High Value")).otherwise(F.lit("Low Value"))
+    volume = F.when(reaches(daily_count, mean_count), F.lit("High Volume")).otherwise(F.lit("Low Volume"))
     return F.concat_ws(" ", value, volume)
 
 

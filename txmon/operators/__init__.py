@@ -3,10 +3,9 @@
 from txmon.operators.comparison import window_comparison
 from txmon.operators.quantiles import approx_lower_quantiles, lower_quantiles
 from txmon.operators.series import daily_series, series_gaps
-from txmon.operators.sizing import bounded_broadcast
 from txmon.operators.versioned import latest_rows
 
 __all__ = [
     "window_comparison", "approx_lower_quantiles", "lower_quantiles", "daily_series", "series_gaps",
-    "bounded_broadcast", "latest_rows",
+    "latest_rows",
 ]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from txmon import config
 from txmon.functions.rules import no_nan
 from txmon.plans.ledger import usd_ledger
-from txmon.sources.snapshots import read_ledger_month, replace_months, write_ledger
+from txmon.sources.snapshots import read_ledger_month, replace_month, write_ledger
 from txmon.sources.store import run_folder
 from txmon.sources.tables import Registry
 
@@ -65,7 +65,7 @@ def txn_feed_ingest_job(spark: SparkSession, folder: str, out: str | None = None
     clean, quarantined = split_feed(Registry(spark, folder).fund_txns)
     quarantined.write.mode("overwrite").parquet(f"{base}/quarantine")
     write_clean_feed(clean, f"{base}/clean")
-    return spark.read.parquet(f"{base}/clean").select(*CLEAN_COLUMNS)
+    return spark.read.schema(clean.schema).parquet(f"{base}/clean").select(*CLEAN_COLUMNS)
 
 
 def latest_amendments(amendments: DataFrame) -> DataFrame:
@@ -125,7 +125,7 @@ def month_bounds(month: str) -> tuple[dt.date, dt.date]:
 def refresh_ledger_month(reg: Registry, store: str, month: str = "2017-01", scenario: str = config.CIB) -> DataFrame:
     """Replaces one trade month of a stored ledger; prices and rates end on the month's last day."""
     first, last = month_bounds(month)
-    replace_months(usd_ledger(reg, scenario, first, last), store)
+    replace_month(usd_ledger(reg, scenario, first, last), store, first)
     return read_ledger_month(reg.spark, store, first)
 
 

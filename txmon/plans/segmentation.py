@@ -51,10 +51,10 @@ def activity_from_daily(daily: DataFrame) -> DataFrame:
 
 
 def peer_means(activity: DataFrame) -> DataFrame:
-    """Unweighted mean of both daily rates per class."""
-    return activity.groupBy("qualitative_segment").agg(
-        F.avg("avg_daily_amount").alias("mean_daily_amount"), F.avg("avg_daily_count").alias("mean_daily_count")
-    )
+    """Unweighted mean of both daily rates per class, from exact decimals so that equal rates equal their mean."""
+    mean = {c: F.avg(F.col(f"avg_daily_{c}").cast("decimal(32,8)")).cast("double").alias(f"mean_daily_{c}")
+            for c in ("amount", "count")}
+    return activity.groupBy("qualitative_segment").agg(mean["amount"], mean["count"])
 
 
 def holder_segmentation(activity: DataFrame) -> DataFrame:

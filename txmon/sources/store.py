@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -18,3 +20,13 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, label: str) -> str:
     """A new folder name under the shared root, unique to this run."""
     return f"{shared_root(spark)}/txmon-{label}-{uuid.uuid4().hex[:12]}"
+
+
+def read_if_written(spark: SparkSession, path: str, schema: T.StructType, **options) -> DataFrame:
+    """The Parquet table at ``path``, or no rows where nothing was written yet; any other read error is raised."""
+    try:
+        return spark.read.schema(schema).options(**options).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
