@@ -88,3 +88,11 @@ def test_latest_rows_keeps_ties(spark):
          ("F", "02", None, "Monthly"), (None, "02", D(2018, 1, 1), "Daily")],
         "fund_id string, txn_type string, d date, f string")
     assert sorted(r["f"] for r in latest_rows(df, ["fund_id", "txn_type"], "d").collect()) == ["Daily", "Weekly"]
+
+
+def test_sketched_quantiles_of_small_groups_are_exact(spark):
+    rows = [(n, float(v * 7 % n)) for n in range(1, 60) for v in range(n)]
+    points = spark.createDataFrame(rows, "size int, v double")
+    exact = {tuple(r) for r in lower_quantiles(points, ["size"], "v").collect()}
+    assert {tuple(r) for r in approx_lower_quantiles(points, ["size"], "v").collect()} == exact
+    assert len(exact) == 59 * 3

@@ -1,10 +1,12 @@
 """Hand-worked segmentation and detection cases on small ledgers built here (holders and funds made up)."""
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
+from txmon.functions.dates import add_months
 from txmon.operators.comparison import window_comparison
 from txmon.plans.detection import DETECTION_KEYS, alerts, raised_alerts
 from txmon.plans.segmentation import holder_activity, holder_segmentation
@@ -64,3 +66,43 @@ def test_no_threshold_row_never_alerts(spark):
     cmp = window_comparison(_ledger(spark, "Watch List", False), DETECTION_KEYS, "2017-01-31", 32, 1_000_000.0)
     other = _matrix(spark).withColumn("quantitative_segment", F.lit("x"))
     assert raised_alerts(cmp, other, "avg").count() == 0
+
+
+def _window_values(trades, as_of):
+    """The four statistics of one key by definition, or None without a trade in the trigger window."""
+    m = add_months(as_of, -1)
+    y = add_months(m, -12)
+    if not any(m < d <= as_of for d, _ in trades):
+        return None
+    known = [(d, a) for d, a in trades if a is not None]
+    trigger = [a for d, a in known if m < d <= as_of]
+    today = [a for d, a in known if d == as_of]
+    lookback = [a for d, a in known if y < d <= m]
+    values = (sum(trigger) / len(trigger) if trigger else None, max(today, default=None),
+              sum(lookback) / len(lookback) if lookback else None, max(lookback, default=None))
+    return tuple(None if v is None else round(v, 6) for v in values)
+
+
+@pytest.mark.parametrize("end,days", [("2016-03-31", 40), ("2017-03-31", 400)])
+def test_window_statistics_by_definition(spark, end, days):
+    """Month ends, leap days, empty lookbacks, repeated days and missing amounts; amounts are quarters, so exact."""
+    rng = random.Random(5)
+    edges = [D(2015, 2, 28), D(2015, 3, 1), D(2015, 12, 31), D(2016, 1, 1), D(2016, 2, 28), D(2016, 2, 29),
+             D(2016, 3, 1), D(2016, 12, 31), D(2017, 1, 31), D(2017, 2, 28), D(2017, 3, 31)]
+    rows = [(f"H{i % 9}", rng.choice(edges) + dt.timedelta(days=rng.choice([0, 0, 1, 30])),
+             rng.choice([None, rng.randrange(-8, 400) / 4])) for i in range(130)]
+    rows += [(None, D(2016, 3, 1), 1.0), ("H1", None, 1.0)]
+    ledger = spark.createDataFrame(rows, "holder_id string, trade_date date, amount_usd double")
+    got = {(r["holder_id"], r["as_of"]): (r["trigger_avg"], r["trigger_peak"], r["lookback_avg"], r["lookback_peak"])
+           for r in window_comparison(ledger, ["holder_id"], end, days, 0.0).collect()}
+    expected = {}
+    for holder in {h for h, _, _ in rows if h}:
+        trades = [(d, a) for h, d, a in rows if h == holder and d]
+        for back in range(days):
+            as_of = D.fromisoformat(end) - dt.timedelta(days=back)
+            values = _window_values(trades, as_of)
+            if values:
+                expected[holder, as_of] = values
+    assert got.keys() == expected.keys()
+    for key, values in expected.items():
+        assert got[key] == pytest.approx(values, abs=2e-6), key

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txmon import config
@@ -15,13 +15,72 @@ from txmon.functions.rules import increase_ratio, rounded
 # following as-of dates.
 _MAX_TRIGGER_DAYS = 31
 
-_PARTIAL = "_days"
-
 
 def _mean(total: Column, n: Column) -> Column:
     return F.when(n > 0, total.cast("double") / n)
 
 
+def _with_running_values(partials: DataFrame, keys: list[str]) -> DataFrame:
+    """Adds to each key's trading days the totals before and up to the day, the maxima from New Year's Day to the day
+    and from the day to the end of its year, and the next trading day."""
+    by_day = Window.partitionBy(*keys).orderBy("_year", "_day")
+    in_year = Window.partitionBy(*keys, "_year")
+    so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    total, n = F.sum("_total").over(so_far).cast(config.AMOUNT_DECIMAL), F.sum("_n").over(so_far)
+    return (
+        partials.withColumn("_year", F.year("_day"))
+        .select(
+            "*",
+            F.struct(total.alias("total"), n.alias("n")).alias("_upto"),
+            F.lead("_day").over(by_day).alias("_next"),
+            F.max("_peak").over(in_year.orderBy("_day")).alias("_year_so_far"),
+        )
+        .withColumn("_year_left", F.max("_peak").over(in_year.orderBy(F.desc("_day"))))
+        .withColumn("_before", F.struct((F.col("_upto.total") - F.col("_total")).cast(config.AMOUNT_DECIMAL).alias("total"),
+                                        (F.col("_upto.n") - F.col("_n")).alias("n")))
+    )
+
+
+def _with_as_of_dates(days: DataFrame, start: Column, end: Column) -> DataFrame:
+    """Each trading day once with a NULL ``as_of``, and once for every as-of date whose latest trading day it is and
+    whose trigger window holds it."""
+    last = F.least(F.date_sub("_next", 1), F.date_add("_day", _MAX_TRIGGER_DAYS))
+    served = F.filter(
+        F.sequence("_day", last),
+        lambda d: (d >= start) & (d <= end) & (F.add_months(d, -1) < F.col("_day")),
+    )
+    return days.withColumn("as_of", F.explode(F.concat(F.array(F.lit(None).cast("date")), served)))
+
+
+def _with_window_values(dated: DataFrame, keys: list[str]) -> DataFrame:
+    """As-of rows with the running values at both ends of their lookback window ``(y, m]``.
+
+    Trading days and as-of dates are put in one order, by ``m`` for the window's end and by ``y`` for its start, so
+    that each as-of date reads the nearest trading day up to ``m`` and the nearest one after ``y``. The latter always
+    exists, since an as-of date has a trading day in its trigger window.
+    """
+    m, y = as_of_bounds(F.col("as_of"))
+    is_day = F.col("as_of").isNull()
+    up_to_m = Window.partitionBy(*keys).orderBy("_m", F.asc_nulls_first("as_of")).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    after_y = Window.partitionBy(*keys).orderBy(F.desc("_y"), F.desc_nulls_last("as_of")).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    day_at_m = F.when(is_day, F.struct("_year", "_upto", F.col("_year_so_far").alias("peak")))
+    day_after_y = F.when(is_day, F.struct("_year", "_before", F.col("_year_left").alias("peak")))
+    none = F.struct(F.lit(0).cast(config.AMOUNT_DECIMAL).alias("total"), F.lit(0).cast("long").alias("n"))
+    return (
+        dated.withColumn("_m", F.coalesce(m, "_day"))
+        .withColumn("_y", F.coalesce(y, "_day"))
+        .withColumn("_end", F.last(day_at_m, ignorenulls=True).over(up_to_m))
+        .withColumn("_start", F.last(day_after_y, ignorenulls=True).over(after_y))
+        .where(~is_day)
+        .withColumn("_at_m", F.coalesce("_end._upto", none))
+        .withColumn("_at_y", F.col("_start._before"))
+        .withColumn("_peak_from_new_year", F.when(F.col("_end._year") == F.year("_m"), F.col("_end.peak")))
+        .withColumn("_peak_to_year_end", F.when(F.col("_start._year") == F.year("_y"), F.col("_start.peak")))
+    )
+
+
 def window_comparison(
     rows: DataFrame,
     keys: list[str],
@@ -40,73 +99,36 @@ def window_comparison(
     ``increase_peak`` are :func:`txmon.functions.rules.increase_ratio` with default ``no_history``.
 
     Plan: rows are reduced to one partial per key and day (combined map-side, so a hot key is cut to one row per
-    day before the shuffle), then each key's partials are gathered into one array, bounded by the days in the
-    calendar span plus its longest lookback. The as-of dates a key is active on and their window statistics are
-    computed from that array inside the task, so no row is fanned out across dates through a shuffle. Sums are
-    exact decimals, so the means do not depend on summation order.
+    day before the shuffle), then partitioned by key once; every later step stays in that partitioning. A window
+    total is the difference of two running totals. A lookback window covers the end of one calendar year and the
+    beginning of the next, so its maximum is the larger of two running maxima, one from the window's start to the
+    end of that year and one from New Year's Day on. The work is therefore linear in trading days and as-of dates,
+    whatever the length of the windows. Sums are exact decimals, so the means do not depend on summation order.
     """
     end = F.lit(config.as_date(as_of_end)).cast("date")
     start = F.date_sub(end, as_of_days - 1)
     _, earliest = as_of_bounds(start)
-    dec = config.AMOUNT_DECIMAL
 
     kept = rows.where(F.col(day).isNotNull() & (F.col(day) > earliest) & (F.col(day) <= end))
     for k in keys:
         kept = kept.where(F.col(k).isNotNull())
 
-    partials = kept.groupBy(*keys, day).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count(value).alias("n"),
-        F.sum(F.col(value).cast(dec)).alias("total"),
-        F.max(value).alias("peak"),
-    )
-    per_key = partials.groupBy(*keys).agg(
-        F.collect_list(F.struct(F.col(day).alias("day"), "rows", "n", "total", "peak")).alias(_PARTIAL)
-    )
-
-    arr = F.col(_PARTIAL)
-    active = F.array_distinct(
-        F.flatten(
-            F.transform(
-                arr,
-                lambda p: F.filter(
-                    F.sequence(p["day"], F.date_add(p["day"], _MAX_TRIGGER_DAYS)),
-                    lambda d: (d >= start) & (d <= end) & (F.add_months(d, -1) < p["day"]),
-                ),
-            )
-        )
-    )
-    dated = per_key.select(*keys, _PARTIAL, F.explode(active).alias("as_of"))
-
-    as_of = F.col("as_of")
-    m, y = as_of_bounds(as_of)
-    zero_dec, zero_long, no_peak = F.lit(0).cast(dec), F.lit(0).cast("long"), F.lit(None).cast("double")
-
-    def step(acc, p):
-        in_trigger = (p["day"] > m) & (p["day"] <= as_of)
-        in_lookback = (p["day"] > y) & (p["day"] <= m)
-        total = F.coalesce(p["total"], zero_dec)
-        return F.struct(
-            F.when(in_trigger, acc["tt"] + total).otherwise(acc["tt"]).alias("tt"),
-            F.when(in_trigger, acc["tn"] + p["n"]).otherwise(acc["tn"]).alias("tn"),
-            F.when(p["day"] == as_of, F.greatest(acc["tp"], p["peak"])).otherwise(acc["tp"]).alias("tp"),
-            F.when(in_lookback, acc["lt"] + total).otherwise(acc["lt"]).alias("lt"),
-            F.when(in_lookback, acc["ln"] + p["n"]).otherwise(acc["ln"]).alias("ln"),
-            F.when(in_lookback, F.greatest(acc["lp"], p["peak"])).otherwise(acc["lp"]).alias("lp"),
-        )
-
-    start_acc = F.struct(
-        zero_dec.alias("tt"), zero_long.alias("tn"), no_peak.alias("tp"),
-        zero_dec.alias("lt"), zero_long.alias("ln"), no_peak.alias("lp"),
+    partials = kept.groupBy(*keys, F.col(day).alias("_day")).agg(
+        F.count(value).alias("_n"),
+        F.coalesce(F.sum(F.col(value).cast(config.AMOUNT_DECIMAL)), F.lit(0).cast(config.AMOUNT_DECIMAL)).alias("_total"),
+        F.max(value).alias("_peak"),
     )
-    acc = F.aggregate(arr, start_acc, step).alias("_acc")
-    stats = dated.select(*keys, "as_of", acc).select(
+    # A trading day becomes up to 32 rows further on, so partitions that look small here are not merged.
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_key = partials.repartition(partitions, *keys)
+    dated = _with_as_of_dates(_with_running_values(by_key, keys), start, end)
+    stats = _with_window_values(dated, keys).select(
         *keys,
         "as_of",
-        _mean(F.col("_acc.tt"), F.col("_acc.tn")).alias("trigger_avg"),
-        F.col("_acc.tp").alias("trigger_peak"),
-        _mean(F.col("_acc.lt"), F.col("_acc.ln")).alias("lookback_avg"),
-        F.col("_acc.lp").alias("lookback_peak"),
+        _mean(F.col("_upto.total") - F.col("_at_m.total"), F.col("_upto.n") - F.col("_at_m.n")).alias("trigger_avg"),
+        F.when(F.col("_day") == F.col("as_of"), F.col("_peak")).alias("trigger_peak"),
+        _mean(F.col("_at_m.total") - F.col("_at_y.total"), F.col("_at_m.n") - F.col("_at_y.n")).alias("lookback_avg"),
+        F.greatest("_peak_to_year_end", "_peak_from_new_year").alias("lookback_peak"),
     )
     return stats.select(
         *keys,

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txmon import config
 
 
-def _target_rank(n, q: float):
+def _target_rank(n: Column, q: Column) -> Column:
     """Zero-based position of the lower quantile ``q`` among ``n`` sorted values."""
-    return F.floor((n - F.lit(1)).cast("double") * F.lit(q)).cast("long")
+    return F.floor((n - F.lit(1)).cast("double") * q).cast("long")
 
 
 def lower_quantiles(
@@ -46,7 +46,7 @@ def lower_quantiles(
                 *[
                     F.struct(
                         F.lit(q).alias("percentile"),
-                        _target_rank(F.col("_n"), q).alias("_k"),
+                        _target_rank(F.col("_n"), F.lit(q)).alias("_k"),
                         F.col("_probe")[pos[max(0.0, q - width)]].alias("_lo"),
                         F.col("_probe")[pos[min(1.0, q + width)]].alias("_hi"),
                     )
@@ -91,24 +91,23 @@ def approx_lower_quantiles(
     value: str,
     percentiles: tuple[float, ...] = config.PERCENTILES,
     accuracy: int = 10_000,
-    exact_up_to: int = 1_000,
+    steps: int = 1_000,
 ) -> DataFrame:
-    """Lower quantiles within a rank error of ``n / accuracy + 1`` positions, in one sketch pass.
+    """Lower quantiles from one quantile sketch per group, built in one pass that combines before the shuffle.
 
-    Groups of at most ``exact_up_to`` values, where that error would be a large share of ``n``, are answered
-    exactly by :func:`lower_quantiles`; their ranking is bounded by ``exact_up_to`` rows per group.
-    Percentiles of one group come from one sketch, so they never decrease as the percentile rises.
+    The sketch is read at ``steps`` evenly spaced ranks, and each percentile takes the one nearest to the middle of
+    its target position. The rank error is at most ``1 / accuracy + 1 / (2 steps)`` of the group, which is less than
+    one position, and so no error, in a group of fewer than ``steps`` values. All percentiles of a group come from
+    the same sketch, so they never decrease as the percentile rises. NULL values are skipped.
     """
-    stats = points.groupBy(*groups).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx(value, list(percentiles), accuracy).alias("_approx"),
+    ranks = [i / steps for i in range(steps + 1)]
+    sketches = points.where(F.col(value).isNotNull()).groupBy(*groups).agg(
+        F.count(F.lit(1)).alias("_n"), F.percentile_approx(value, ranks, accuracy).alias("_at")
     )
-    large = stats.where(F.col("_n") > exact_up_to).select(
-        *groups,
-        F.explode(
-            F.arrays_zip(F.array(*[F.lit(q) for q in percentiles]).alias("percentile"), F.col("_approx").alias("threshold"))
-        ).alias("_z"),
-    ).select(*groups, "_z.percentile", "_z.threshold")
-    small_groups = stats.where(F.col("_n") <= exact_up_to).select(*groups)
-    small = points.join(small_groups, groups, "left_semi")
-    return large.unionByName(lower_quantiles(small, groups, value, percentiles, accuracy))
+
+    def answer(q: float) -> Column:
+        middle = (_target_rank(F.col("_n"), F.lit(q)) + F.lit(0.5)) / F.col("_n")
+        threshold = F.col("_at")[F.round(middle * steps).cast("int")]
+        return F.struct(F.lit(q).alias("percentile"), threshold.alias("threshold"))
+
+    return sketches.select(*groups, F.explode(F.array(*map(answer, percentiles))).alias("_q")).select(*groups, "_q.*")

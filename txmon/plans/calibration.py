@@ -44,15 +44,20 @@ def calibration_points(comparison: DataFrame, metric: str, keys: list[str] = CAL
     )
 
 
-def long_points(comparison: DataFrame) -> DataFrame:
-    """Points of both metrics in one table: ``metric``, keys, ``increase``."""
-    parts = [
-        calibration_points(comparison, m).select(
-            F.lit(m).alias("metric"), *CALIBRATION_KEYS, F.col(f"increase_{m}").alias("increase")
-        )
-        for m in METRICS
+def long_points(comparison: DataFrame, metrics: tuple[str, ...] = METRICS) -> DataFrame:
+    """Points of the given metrics in one table (``metric``, keys, ``increase``), from one pass over the comparison."""
+    each = [
+        F.struct(F.lit(m).alias("metric"), F.col(f"trigger_{m}").alias("_trigger"), F.col(f"lookback_{m}").alias("_lookback"),
+                 F.col(f"increase_{m}").alias("increase"))
+        for m in metrics
     ]
-    return parts[0].unionByName(parts[1])
+    return (
+        comparison.select(*CALIBRATION_KEYS, F.explode(F.array(*each)).alias("_point"))
+        .select("_point.*", *CALIBRATION_KEYS)
+        .where(F.col("increase") > 0)
+        .distinct()
+        .select("metric", *CALIBRATION_KEYS, "increase")
+    )
 
 
 def thresholds(points: DataFrame, approximate: bool = False) -> DataFrame:
@@ -119,15 +124,16 @@ def calibration_points_peak_job(spark: SparkSession, folder: str) -> DataFrame:
     return calibration_points(calibration_comparison(Registry(spark, folder)), "peak")
 
 
-def all_thresholds(reg: Registry, approximate: bool = False, segments: DataFrame | None = None) -> DataFrame:
-    """Thresholds of both metrics; ``segments`` defaults to the segmentation of the default year."""
-    points = _checkpointed(long_points(calibration_comparison(reg, segments)))
+def all_thresholds(reg: Registry, approximate: bool = False, segments: DataFrame | None = None,
+                   metrics: tuple[str, ...] = METRICS) -> DataFrame:
+    """Thresholds of the given metrics; ``segments`` defaults to the segmentation of the default year."""
+    points = _checkpointed(long_points(calibration_comparison(reg, segments), metrics))
     return thresholds(points, approximate)
 
 
 def _thresholds_job(spark: SparkSession, folder: str, metric: str, out: str | None) -> DataFrame:
     path = out or run_folder(spark, f"thresholds-{metric}")
-    write_headed(metric_thresholds(all_thresholds(Registry(spark, folder)), metric), path)
+    write_headed(metric_thresholds(all_thresholds(Registry(spark, folder), metrics=(metric,)), metric), path)
     return read_headed(spark, path, schemas.THRESHOLDS)
 
 
@@ -142,11 +148,11 @@ def thresholds_peak_job(spark: SparkSession, folder: str, out: str | None = None
 
 
 def approx_thresholds_avg_job(spark: SparkSession, folder: str) -> DataFrame:
-    return metric_thresholds(all_thresholds(Registry(spark, folder), approximate=True), "avg")
+    return metric_thresholds(all_thresholds(Registry(spark, folder), approximate=True, metrics=("avg",)), "avg")
 
 
 def approx_thresholds_peak_job(spark: SparkSession, folder: str) -> DataFrame:
-    return metric_thresholds(all_thresholds(Registry(spark, folder), approximate=True), "peak")
+    return metric_thresholds(all_thresholds(Registry(spark, folder), approximate=True, metrics=("peak",)), "peak")
 
 
 def threshold_matrix_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -193,27 +193,32 @@ def dimension_enrich(eligible: DataFrame, reg: Registry) -> DataFrame:
     )
 
 
-def value_in_usd(enriched: DataFrame, daily_nav: DataFrame, daily_fx: DataFrame) -> DataFrame:
+def value_in_usd(enriched: DataFrame, daily_nav: DataFrame | None, daily_fx: DataFrame) -> DataFrame:
     """Adds ``amount_usd``: transfers from units, price and fund-currency rate; others from settlement.
 
-    Only transfers need a fund price, so only they take part in the price join; the rate joins use the small
-    daily rate table for both currencies.
+    Only transfers need a fund price and a fund-currency rate, so only they find a match in those joins. Without
+    ``daily_nav`` the rows hold no transfers, and both joins are left out.
     """
     txn_rate = daily_fx.select(
         F.col("currency").alias("txn_currency"), F.col("day").alias("trade_date"), F.col("rate").alias("_txn_rate")
     )
-    fund_rate = daily_fx.select(
-        F.col("currency").alias("base_currency"), F.col("day").alias("trade_date"), F.col("rate").alias("_fund_rate")
-    )
-    rated = enriched.join(txn_rate, ["txn_currency", "trade_date"], "left").join(
-        fund_rate, ["base_currency", "trade_date"], "left"
-    )
-    is_transfer = F.coalesce(F.col("txn_type") == F.lit(config.TRANSFER_TYPE), F.lit(False))
-    nav = daily_nav.select("fund_id", F.col("day").alias("trade_date"), F.col("nav").alias("_nav"))
-    transfers = rated.where(is_transfer).join(nav, ["fund_id", "trade_date"], "left")
-    others = rated.where(~is_transfer).withColumn("_nav", F.lit(None).cast("double"))
-    valued = transfers.unionByName(others)
-    return valued.withColumn(
+    rated = enriched.join(txn_rate, ["txn_currency", "trade_date"], "left")
+    if daily_nav is None:
+        unknown = F.lit(None).cast("double")
+        rated = rated.withColumn("_nav", unknown).withColumn("_fund_rate", unknown)
+    else:
+        transfer = F.lit(config.TRANSFER_TYPE)
+        fund_rate = daily_fx.select(
+            transfer.alias("txn_type"), F.col("currency").alias("base_currency"), F.col("day").alias("trade_date"),
+            F.col("rate").alias("_fund_rate"),
+        )
+        nav = daily_nav.select(
+            transfer.alias("txn_type"), "fund_id", F.col("day").alias("trade_date"), F.col("nav").alias("_nav")
+        )
+        rated = rated.join(fund_rate, ["txn_type", "base_currency", "trade_date"], "left").join(
+            nav, ["txn_type", "fund_id", "trade_date"], "left"
+        )
+    return rated.withColumn(
         "amount_usd",
         amount_usd(
             "txn_type", "settlement_amount", "_txn_rate",
@@ -228,9 +233,8 @@ def usd_ledger(
 ) -> DataFrame:
     """The enriched ledger valued in US dollars; prices and rates are taken up to ``end``."""
     eligible = eligible_transactions(reg.fund_txns, scenario, start, end)
-    valued = value_in_usd(
-        dimension_enrich(eligible, reg), daily_nav_series(reg.nav_prices, end), daily_fx_series(reg.fx_rates, end)
-    )
+    daily_nav = None if scenario == config.CIB else daily_nav_series(reg.nav_prices, end)
+    valued = value_in_usd(dimension_enrich(eligible, reg), daily_nav, daily_fx_series(reg.fx_rates, end))
     return valued.select(*(keep or LEDGER_COLUMNS))
 
 

@@ -132,17 +132,11 @@ def segment_migration_job(spark: SparkSession, folder: str) -> DataFrame:
 def approx_active_holders_job(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct trading holders per month and class.
 
-    A HyperLogLog sketch (1% relative standard deviation) counts each month and class in one pass. Groups
-    whose estimate is small, where a sketch is least reliable in absolute terms, are counted exactly; their
-    exact count reads only those groups' rows.
+    A theta sketch of 2^14 entries counts each month and class in one pass: exactly up to that many holders, with a
+    relative standard error of 0.8% beyond.
     """
     ledger = segmentation_ledger(Registry(spark, folder))
-    rows = ledger.where(F.col("holder_id").isNotNull() & F.col("qualitative_segment").isNotNull()).select(
-        F.trunc("trade_date", "month").alias("trade_month"), "qualitative_segment", "holder_id")
-    keys = ["trade_month", "qualitative_segment"]
-    sketch = rows.groupBy(*keys).agg(F.approx_count_distinct("holder_id", 0.01).alias("_approx"))
-    # One row per month and class of one year.
-    small = F.broadcast(sketch.where(F.col("_approx") < 150).select(*keys))
-    exact = rows.join(small, keys, "left_semi").groupBy(*keys).agg(F.countDistinct("holder_id").alias("_exact"))
-    return sketch.join(exact, keys, "left").select(
-        *keys, F.coalesce("_exact", "_approx").cast("long").alias("holders"))
+    rows = ledger.where(F.col("holder_id").isNotNull() & F.col("qualitative_segment").isNotNull())
+    return rows.groupBy(F.trunc("trade_date", "month").alias("trade_month"), "qualitative_segment").agg(
+        F.theta_sketch_estimate(F.theta_sketch_agg("holder_id", 14)).cast("long").alias("holders")
+    )
