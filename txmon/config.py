@@ -25,6 +25,8 @@ EXCLUDED_REF_TYPES = ("RE", "41")
 # Holder classes.
 INDIVIDUAL = "Individual"
 CORPORATE = "Corporate"
+# Column of the holders' extra information that holds the risk rating.
+RATING_COLUMN = "info_29"
 # Rating given to a known holder whose rating is missing.
 DEFAULT_RISK_RATING = "Standard List"
 # Risk lists and the percentile whose threshold each must exceed to alert.

@@ -143,19 +143,19 @@ def alerts_peak_job(spark: SparkSession, folder: str, out: str | None = None) ->
     return _alerts_job(spark, folder, "peak", out)
 
 
-def _combined_from(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+def comparison_and_matrix(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     inputs = DetectionInputs(spark, folder, run_folder(spark, "alerts")).write()
     comparison = detection_comparison_for(inputs).checkpoint(eager=True)
     return comparison, inputs.matrix()
 
 
 def combined_alerts_job(spark: SparkSession, folder: str) -> DataFrame:
-    comparison, matrix = _combined_from(spark, folder)
+    comparison, matrix = comparison_and_matrix(spark, folder)
     return combined(alerts(comparison, matrix, "avg"), alerts(comparison, matrix, "peak"))
 
 
 def alert_first_last_dates_job(spark: SparkSession, folder: str) -> DataFrame:
-    comparison, matrix = _combined_from(spark, folder)
+    comparison, matrix = comparison_and_matrix(spark, folder)
     return first_last_dates(comparison, matrix)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txmon import config
@@ -75,36 +75,46 @@ def eligibility_rules(scenario: str, start: DateLike, end: DateLike) -> list[tup
     ]
 
 
-def eligible_transactions(
+def admitted_deliveries(
     txns: DataFrame, scenario: str = config.CIB, start: DateLike = config.DETECTION_PERIOD.start,
     end: DateLike = config.DETECTION_PERIOD.end,
 ) -> DataFrame:
-    """Transactions in scope for a scenario and an inclusive period, one row per transaction number.
+    """Delivered records in scope for a scenario and an inclusive period, repeated deliveries included.
 
-    The rules are one conjunctive filter, pushed into the scan; repeated deliveries (identical rows under one
-    transaction number) are dropped after it, so only admitted rows are shuffled. NaN amounts read as NULL.
+    The rules are one conjunctive filter, pushed into the scan. NaN amounts read as NULL.
     """
     cond = None
     for _, rule in eligibility_rules(scenario, start, end):
         cond = rule if cond is None else cond & rule
-    kept = txns.where(cond).select(
+    return txns.where(cond).select(
         "txn_no", "holder_id", "fund_id", F.to_date("date_alloted").alias("trade_date"), "txn_type",
         no_nan("settlement_amount").alias("settlement_amount"), "txn_currency",
         no_nan("units_confirmed").alias("units_confirmed"), no_nan("units_alloted").alias("units_alloted"),
     )
-    return kept.dropDuplicates(["txn_no"])
+
+
+def eligible_transactions(
+    txns: DataFrame, scenario: str = config.CIB, start: DateLike = config.DETECTION_PERIOD.start,
+    end: DateLike = config.DETECTION_PERIOD.end,
+) -> DataFrame:
+    """Transactions in scope for a scenario and an inclusive period, one row per transaction number.
+
+    Repeated deliveries are identical rows under one transaction number; they are dropped after the admission rules,
+    so only admitted rows are shuffled.
+    """
+    return admitted_deliveries(txns, scenario, start, end).dropDuplicates(["txn_no"])
 
 
 # ---------------------------------------------------------------------------------------------- dimensions
 
 
-def holder_profiles(holders: DataFrame, info: DataFrame) -> DataFrame:
+def holder_profiles(holders: DataFrame, info: DataFrame, rating_column: str = config.RATING_COLUMN) -> DataFrame:
     """Class and risk rating per holder: one row per holder and each of its information rows."""
-    extra = info.select("holder_id", "info_29")
+    extra = info.select("holder_id", F.col(rating_column).alias("_rating"))
     return holders.select("holder_id", "qualitative_segment").join(extra, "holder_id", "left").select(
         "holder_id",
         holder_class("qualitative_segment").alias("qualitative_segment"),
-        F.coalesce(F.col("info_29"), F.lit(config.DEFAULT_RISK_RATING)).alias("risk_rating"),
+        F.coalesce(F.col("_rating"), F.lit(config.DEFAULT_RISK_RATING)).alias("risk_rating"),
     )
 
 
@@ -175,6 +185,21 @@ def daily_fx_series(
     )
 
 
+def rate_known_days(
+    fx: DataFrame, end: DateLike = config.DETECTION_PERIOD.end, identity_days: int = config.IDENTITY_RATE_DAYS
+) -> DataFrame:
+    """For each day of :func:`daily_fx_series`, the first day on which its rate is known.
+
+    A gap is filled only once the next quote is there, so that is the day of the first quote on or after ``day``.
+    """
+    quotes = fx_usd_quotes(fx, end).unionByName(identity_rates(fx.sparkSession, end, identity_days))
+    days = quotes.select("currency", F.col("effective_date").alias("known_on")).distinct()
+    previous = F.lag("known_on").over(Window.partitionBy("currency").orderBy("known_on"))
+    first = F.coalesce(F.date_add(previous, 1), F.col("known_on"))
+    return days.withColumn("_first", first).select(
+        "currency", F.explode(F.sequence("_first", "known_on")).alias("day"), "known_on")
+
+
 # ---------------------------------------------------------------------------------------------- ledger
 
 

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txmon import config, schemas
 from txmon.functions.rules import value_volume_quadrant
-from txmon.plans.ledger import usd_ledger
+from txmon.plans.ledger import admitted_deliveries, usd_ledger
 from txmon.sources.files import read_headed, write_headed
 from txmon.sources.snapshots import write_ledger
 from txmon.sources.store import run_folder
@@ -68,6 +68,12 @@ def holder_segmentation(activity: DataFrame) -> DataFrame:
     )
 
 
+def approx_holders() -> Column:
+    """Distinct ``holder_id`` by a theta sketch of 2^14 entries: exact up to that many, then with a relative standard error
+    of 0.8%. The sketch passes over empty text, so ids get a prefix."""
+    return F.theta_sketch_estimate(F.theta_sketch_agg(F.concat(F.lit("#"), "holder_id"), 14)).cast("long")
+
+
 def segmentation_ledger(reg: Registry, start=config.SEGMENTATION_PERIOD.start, end=config.SEGMENTATION_PERIOD.end):
     return usd_ledger(reg, config.CLSTR, start, end)
 
@@ -132,11 +138,20 @@ def segment_migration_job(spark: SparkSession, folder: str) -> DataFrame:
 def approx_active_holders_job(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct trading holders per month and class.
 
-    A theta sketch of 2^14 entries counts each month and class in one pass: exactly up to that many holders, with a
-    relative standard error of 0.8% beyond.
+    See :func:`approx_holders` for the error.
     """
     ledger = segmentation_ledger(Registry(spark, folder))
     rows = ledger.where(F.col("holder_id").isNotNull() & F.col("qualitative_segment").isNotNull())
     return rows.groupBy(F.trunc("trade_date", "month").alias("trade_month"), "qualitative_segment").agg(
-        F.theta_sketch_estimate(F.theta_sketch_agg("holder_id", 14)).cast("long").alias("holders")
-    )
+        approx_holders().alias("holders"))
+
+
+def approx_active_holders_by_fund_job(spark: SparkSession, folder: str, start="2015-01-01", end="2017-12-31") -> DataFrame:
+    """Approximate distinct trading holders per fund and month, for capacity reports.
+
+    Every transaction admitted to segmentation counts, whether or not its holder and fund are in the masters. A repeated
+    delivery names the same holder, so it needs no removal.
+    """
+    txns = admitted_deliveries(Registry(spark, folder).fund_txns, config.CLSTR, start, end)
+    return (txns.where("holder_id is not null and fund_id is not null")
+            .groupBy(F.trunc("trade_date", "month").alias("trade_month"), "fund_id").agg(approx_holders().alias("holders")))
