@@ -135,7 +135,8 @@ def test_components_of_a_long_path(spark):
     assert got == {i: 1 for i in range(2, 41)} | {101: 100, 102: 100}
 
 
-def test_repeats_equal_brute_force(docs, texts):
+def left_of(texts):
+    """Size, removed bytes, removed runs and remaining bytes of every text once strings seen before are cut out."""
     seen, expected = set(), {}
     for doc, text in sorted(texts):
         raw = (text or "").encode()
@@ -146,11 +147,33 @@ def test_repeats_equal_brute_force(docs, texts):
             seen.add(raw[i:i + 100])
         expected[doc] = (len(raw), sum(covered), len(re.findall(b"\1+", bytes(covered))),
                          bytes(c for c, gone in zip(raw, covered) if not gone))
+    return expected
+
+
+def test_repeats_equal_brute_force(docs, texts):
     got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in repeats.without_repeats(docs).collect()}
-    assert got == expected
+    assert got == left_of(texts)
     assert repeats.without_repeats(docs.limit(0)).count() == 0
 
 
+def test_repeats_after_a_common_header_are_compared_in_bounded_parts(spark, monkeypatch):
+    suffixes, limit = repeats.later_suffixes, 20_000
+
+    def bounded(data, starts):
+        assert len(data) <= 2 * limit
+        return suffixes(data, starts)
+
+    monkeypatch.setattr(repeats, "later_suffixes", bounded)
+    monkeypatch.setattr(repeats, "SUFFIXES", limit // 4)
+    monkeypatch.setattr(repeats, "HELD", limit, raising=False)
+    header = prose(10, 40).encode()[:90].decode(errors="ignore")
+    texts = [(i, f"{prose(1000 + i, 20)} {header} {prose(2000 + i % 700, 3)} {prose(3000 + i, 20)}") for i in range(1000)]
+    rows = spark.createDataFrame(texts + texts[:50], "doc_id long, text string").repartition(4)
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in repeats.without_repeats(rows).collect()}
+    expected = left_of(texts)
+    assert got == expected and sum(e[1] > 0 for e in expected.values()) >= 300
+
+
 def test_repeated_rows_lose_nothing(spark):
     text = prose(8, 100)
     got = repeats.without_repeats(spark.createDataFrame([(1, text), (1, text), (None, text)], "doc_id long, text string")).collect()

@@ -4,7 +4,8 @@ A rolling hash triggers phrase borders: each string of ``LENGTH`` bytes belongs
 k-gram hashes lowest, so equal strings fall into phrases with equal triggers wherever they stand. The parse (all
 phrase occurrences) is sorted by trigger, phrase and place: a phrase that occurred before repeats as a whole. Only the
 dictionary, the distinct phrases that share a trigger with others, needs a suffix array of its own, which finds the
-strings that different phrases have in common.
+strings that different phrases have in common. Where too many phrases share a trigger for one array, as after a common
+header, their strings are sorted across tasks by hash instead.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from txmon.llm.tables import stored, steps, table, texts_of
 LENGTH, GRAM = 100, 24
 #: A text is parsed in pieces of so many string starts, and a suffix array covers about so many.
 PIECE, SUFFIXES = 1 << 20, 400_000
+#: Bytes of dictionary phrases that are compared together; a trigger whose phrases have more is a large one.
+HELD = 2 << 20
 _PLACE = (1 << 24) - 1
 
 
@@ -94,26 +97,44 @@ def parse(docs: DataFrame) -> DataFrame:
 
 
 def cut_out(docs: DataFrame, open_phrases: DataFrame) -> DataFrame:
-    """The bytes of the given phrases (doc, mark, parts: trigger, first, size)."""
+    """The bytes of the given phrases (doc, mark, parts: trigger, first, size, large).
+
+    Phrases of large triggers come as one row per string, without bytes and with a 128-bit hash in ``trigger`` and ``low``.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, bounds = texts_of(batch.column(2))
             parts = batch.column(3)
-            row = np.repeat(np.arange(len(parts)), np.diff(parts.offsets.to_numpy()))
-            trigger, first, size = (x.to_numpy() for x in parts.flatten().flatten())
-            start, length = bounds[row] + first, size.astype(np.int64) + LENGTH - 1
-            for a in range(0, len(row), 100_000):
-                s, n = start[a:a + 100_000], length[a:a + 100_000]
-                offsets = np.concatenate([[0], np.cumsum(n)])
-                raw = data[np.arange(offsets[-1]) + np.repeat(s - offsets[:-1], n)]
-                own = slice(a, a + 100_000)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(trigger[own]), batch.column(0).take(pa.array(row[own])), batch.column(1).take(pa.array(row[own])),
-                     pa.array(first[own]), pa.Array.from_buffers(pa.binary(), len(n), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(raw)])],
-                    names=["trigger", "doc", "mark", "first", "bytes"])
+            every = np.repeat(np.arange(len(parts)), np.diff(parts.offsets.to_numpy()))
+            *numbers, large = (x.to_numpy(zero_copy_only=False) for x in parts.flatten().flatten())
+            for strings, limit in ((False, 100_000), (True, 5_000)):
+                chosen = np.flatnonzero(large == strings)
+                for a in range(0, len(chosen), limit):
+                    own = chosen[a:a + limit]
+                    row, (trigger, first, size) = every[own], (x[own] for x in numbers)
+                    n = size.astype(np.int64) + LENGTH - 1
+                    offsets = np.concatenate([[0], np.cumsum(n)])
+                    raw = data[np.arange(offsets[-1]) + np.repeat(bounds[row] + first - offsets[:-1], n)]
+                    if strings:
+                        phrase, within = starts_in(size)
+                        at = offsets[phrase] + within
+                        trigger, low = (Rolling(x).hashes(at, at + LENGTH).view(np.int64) for x in (raw, raw ^ np.uint8(128)))
+                        row, first, held = row[phrase], (first[phrase] + within).astype(np.int32), pa.nulls(len(at), pa.binary())
+                    else:
+                        low = np.zeros(len(own), np.int64)
+                        held = pa.Array.from_buffers(pa.binary(), len(n), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(raw)])
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(trigger), pa.array(low), batch.column(0).take(pa.array(row)), batch.column(1).take(pa.array(row)),
+                         pa.array(first), held], names=["trigger", "low", "doc", "mark", "first", "bytes"])
 
     return (docs.join(open_phrases, ["doc", "mark"]).select("doc", "mark", "text", "parts")
-            .mapInArrow(run, "trigger long, doc long, mark int, first int, bytes binary"))
+            .mapInArrow(run, "trigger long, low long, doc long, mark int, first int, bytes binary"))
+
+
+def starts_in(size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For phrases with ``size`` string starts each, the phrase of every start and its place in it."""
+    phrase = np.repeat(np.arange(len(size)), size)
+    return phrase, np.arange(len(phrase)) - np.repeat(np.cumsum(size) - size, size)
 
 
 def later_suffixes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -132,12 +153,12 @@ def later_suffixes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 def shared_strings(dictionary: DataFrame) -> DataFrame:
     """Runs of string starts in dictionary phrases whose strings also stand in an earlier one."""
+    names = ["doc", "mark", "first", "size"]
+
     def emit(held: list[pa.RecordBatch]) -> pa.RecordBatch:
-        rows = pa.Table.from_batches(held).combine_chunks().to_batches()[0]
-        data, bounds = texts_of(rows.column(4))
-        size = np.diff(bounds) - LENGTH + 1
-        row = np.repeat(np.arange(len(size)), size)
-        within = np.arange(len(row)) - np.repeat(np.cumsum(size) - size, size)
+        rows = pa.concat_batches(held)
+        data, bounds = texts_of(rows.column("bytes"))
+        row, within = starts_in(np.diff(bounds) - LENGTH + 1)
         later = np.sort(later_suffixes(data, bounds[row] + within))
         new = np.ones(len(later), bool)
         new[1:] = (later[1:] != later[:-1] + 1) | (row[later[1:]] != row[later[:-1]])
@@ -146,20 +167,32 @@ def shared_strings(dictionary: DataFrame) -> DataFrame:
         first = later[begin]
         where = pa.array(row[first])
         return pa.RecordBatch.from_arrays(
-            [rows.column(1).take(where), rows.column(2).take(where),
-             pa.array((rows.column(3).to_numpy()[row[first]] + within[first]).astype(np.int32)),
-             pa.array(count.astype(np.int32))], names=["doc", "mark", "first", "size"])
+            [rows.column("doc").take(where), rows.column("mark").take(where),
+             pa.array((rows.column("first").to_numpy()[row[first]] + within[first]).astype(np.int32)),
+             pa.array(count.astype(np.int32))], names=names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, count = [], 0
+        held, count, before = [], 0, None
         for batch in batches:
-            trigger, sizes = batch.column(0).to_numpy(), np.diff(texts_of(batch.column(4))[1]) - LENGTH + 1
+            if not batch.num_rows:
+                continue
+            # a row with the key of the row before it, and one with its place too, which is a repeated document's
+            columns = [c.to_numpy() for c in batch.columns[:-1]]
+            equal = np.array([np.append(before is not None and c[0] == before[i], c[1:] == c[:-1]) for i, c in enumerate(columns)])
+            again, copy, before = equal[:2].all(0), equal.all(0), [c[-1] for c in columns]
+            string = batch.column("bytes").is_null().to_numpy(zero_copy_only=False)
+            if (later := string & again & ~copy).any():
+                own = batch.filter(pa.array(later))
+                yield pa.RecordBatch.from_arrays([*(own.column(c) for c in names[:3]), pa.array(np.ones(len(own), np.int32))], names=names)
+            if (string | copy).any():
+                batch = batch.filter(pa.array(~(string | copy)))
+            trigger, sizes = batch.column("trigger").to_numpy(), np.diff(texts_of(batch.column("bytes"))[1])
             borders = np.flatnonzero(trigger[1:] != trigger[:-1]) + 1
-            if held and len(trigger) and held[-1].column(0)[-1].as_py() != trigger[0]:
+            if held and len(trigger) and held[-1].column("trigger")[-1].as_py() != trigger[0]:
                 borders = np.append(0, borders)
             done, total = 0, np.concatenate([[0], np.cumsum(sizes)])
             for border in borders.tolist():
-                if count + total[border] - total[done] >= SUFFIXES:
+                if count + total[border] - total[done] >= HELD:
                     yield emit([*held, batch.slice(done, border - done)])
                     held, count, done = [], 0, border
             if done < len(trigger):
@@ -168,7 +201,7 @@ def shared_strings(dictionary: DataFrame) -> DataFrame:
         if held:
             yield emit(held)
 
-    return (dictionary.repartition("trigger").sortWithinPartitions("trigger", "doc", "first", "mark")
+    return (dictionary.repartition("trigger").sortWithinPartitions("trigger", "low", "doc", "first", "mark")
             .mapInArrow(run, "doc long, mark int, first int, size int"))
 
 
@@ -186,13 +219,15 @@ def without_repeats(docs: DataFrame, keep: list[str] | None = None, text: bool =
     source = docs.select(doc.alias("doc"), F.hash(raw).alias("mark"), raw.alias("text"))
     place = F.struct("doc", "first", "mark")
     trigger = Window.partitionBy("trigger")
-    judged = (parse(source)
-              .withColumn("mixed", F.min("phrase").over(trigger) != F.max("phrase").over(trigger))
+    held = F.when(F.col("again"), 0).otherwise(F.col("size") + LENGTH - 1)
+    judged = (parse(source).repartition("trigger")
               .withColumn("again", F.min(place).over(Window.partitionBy("trigger", "phrase")) != place)
+              .withColumn("mixed", F.min("phrase").over(trigger) != F.max("phrase").over(trigger))
+              .withColumn("large", F.sum(held).over(trigger) > HELD)
               .where("mixed or again"))
-    judged = stored(judged.select("trigger", "doc", "mark", "first", "size", "again"), "phrases")
+    judged = stored(judged.select("trigger", "doc", "mark", "first", "size", "again", "large"), "phrases")
     open_phrases = (judged.where("not again").groupBy("doc", "mark")
-                    .agg(F.collect_set(F.struct("trigger", "first", "size")).alias("parts")))
+                    .agg(F.collect_set(F.struct("trigger", "first", "size", "large")).alias("parts")))
     shared = shared_strings(cut_out(source, open_phrases))
     copies = _copies(source)
     removed = (judged.where("again").select("doc", "mark", "first", "size").unionByName(shared).unionByName(copies)
