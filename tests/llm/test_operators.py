@@ -81,12 +81,13 @@ def test_sharding_moves_rows_only_to_the_new_shard(spark, docs):
 def test_decontamination_equals_brute_force(spark, docs, texts):
     words = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     long = texts[12][1].split()
-    items = [(1, " ".join(long[40:60]).translate(UPPER)), (10, "short one"), (2, None), (3, "..."), (4, prose(2, 60)), (4, "one")]
+    items = [(1, " ".join(long[40:60]).translate(UPPER)), (10, "short one"), (2, None), (3, "..."), (4, prose(2, 60)), (4, "one"),
+             (None, " ".join(texts[0][1].split()[10:40]))]
     windows = {}
     for item, text in items:
         w = words.findall((text or "").translate(LOWER))
         for i in range(max(1, len(w) - 12)) if w else []:
-            windows.setdefault(tuple(w[i:i + 13]), set()).add(str(item))
+            windows.setdefault(tuple(w[i:i + 13]), set()).update([] if item is None else [str(item)])
     expected = {}
     for doc, text in texts:
         w, hit, found = words.findall((text or "").translate(LOWER)), set(), set()

@@ -36,7 +36,7 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
 class Suffixes:
     """The items' suffixes that are to be found: windows of ``window`` words, or a shorter item as a whole."""
 
-    def __init__(self, items: list[tuple[str, str]], window: int):
+    def __init__(self, items: list[tuple[str | None, str]], window: int):
         texts = pa.array([(t or "").encode() for _, t in items], pa.binary())
         hashes, first = word_hashes(*texts_of(texts))
         order = np.sort(hashes)
@@ -100,11 +100,11 @@ def joined(place: np.ndarray, which: np.ndarray, found: Suffixes, text: np.ndarr
     return np.stack([text[first], item[first], at[first], place[first], place[last] + size[last] - place[first]], 1)
 
 
-def benchmark_blocks(benchmark: DataFrame, limit: int = BLOCK_BYTES) -> Iterator[list[tuple[str, str]]]:
+def benchmark_blocks(benchmark: DataFrame, limit: int = BLOCK_BYTES) -> Iterator[list[tuple[str | None, str]]]:
     """The items in lists of about ``limit`` bytes of text, read one partition at a time; longer ones stand alone."""
     block, held = [], 0
     for item, text in benchmark.select(F.col("item_id").cast("string"), "text").toLocalIterator():
-        if text and item is not None:
+        if text:
             block.append((item, text))
             held += len(text.encode())
             if held >= limit:
@@ -117,8 +117,8 @@ def matches(docs: DataFrame, benchmark: DataFrame, window: int = 13, keep: list[
     """``docs`` with ``n_words`` and ``matches``, the longest verbatim matches with items of ``benchmark``.
 
     A match has at least ``window`` words, or all words of an item that has fewer. Words are lower-cased (ASCII) runs
-    of letters, digits and non-ASCII characters; NULL texts have none, and items without words, text or id match
-    nothing. Matches are ordered by their place. The benchmark is searched for in blocks of bounded size, each in a
+    of letters, digits and non-ASCII characters; NULL texts have none, and items without words or text match
+    nothing. An item without id gives matches with a NULL ``item_id``. Matches are ordered by their place. The benchmark is searched for in blocks of bounded size, each in a
     pass over the documents; nothing is shuffled.
     """
     found, kept = docs, [c for c in (keep or docs.columns) if c not in ("n_words", "matches")]
@@ -161,7 +161,7 @@ def contaminated(found: DataFrame, percent: int = 5) -> DataFrame:
     """Rows of ``matches`` with the number of words in any match, the items found, and the verdict.
 
     ``n_hit`` counts a word once however many matches cover it. A document is contaminated when at least ``percent``
-    per cent of its words, and one at least, are hit. ``items`` are distinct and sorted as text.
+    per cent of its words, and one at least, are hit. ``items`` are distinct and sorted as text; a missing id is left out.
     """
     covered = F.aggregate(
         "matches", F.struct(F.lit(0).alias("n"), F.lit(0).alias("end")),
@@ -169,7 +169,7 @@ def contaminated(found: DataFrame, percent: int = 5) -> DataFrame:
                                 F.greatest(acc["end"], m["doc_word"] + m["n_words"]).alias("end")))["n"]
     return (found.withColumn("matches", F.array_sort("matches", lambda a, b: a["doc_word"] - b["doc_word"]))
             .withColumn("n_hit", covered.cast("long"))
-            .withColumn("items", F.array_sort(F.array_distinct(F.transform("matches", lambda m: m["item_id"]))))
+            .withColumn("items", F.array_sort(F.array_distinct(F.array_compact(F.transform("matches", lambda m: m["item_id"])))))
             .withColumn("contaminated", (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= percent * F.col("n_words"))))
 
 
