@@ -72,10 +72,12 @@ def test_sharding_moves_rows_only_to_the_new_shard(spark, docs):
     for shard in range(3):
         slots = sorted(r.slot for r in rows if r.shard == shard)
         assert slots == list(range(len(slots)))
-    many = spark.range(20000).select(sharding.shard_of(F.col("id"), sharding.shard_tree(16)).alias("a"),
-                                     sharding.shard_of(F.col("id"), sharding.shard_tree(17)).alias("b")).toPandas()
-    assert set(many.b[many.a != many.b]) == {16}
-    assert many.a.value_counts().between(1000, 1500).all() and 900 < (many.b == 16).sum() < 1500
+    counts = range(1, 26)
+    many = spark.range(20000).select(*[sharding.shard_of(F.col("id"), sharding.shard_tree(n)).alias(str(n)) for n in counts]).toPandas()
+    for n in counts:
+        assert many[str(n)].value_counts().reindex(range(n), fill_value=0).between(0.8 * 20000 / n, 1.2 * 20000 / n).all()
+        if n > 1:
+            assert set(many[str(n)][many[str(n)] != many[str(n - 1)]]) == {n - 1}
 
 
 def test_decontamination_equals_brute_force(spark, docs, texts):

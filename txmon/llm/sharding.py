@@ -1,4 +1,4 @@
-"""Deal documents into shards by descending a weighted hash tree of regions, racks and shards."""
+"""Deal documents into shards by descending a weighted hash tree of nested regions."""
 
 from __future__ import annotations
 
@@ -10,20 +10,21 @@ from pyspark.sql import Window
 
 from txmon.llm.tables import stored, table
 
-#: Regions, each a list of racks, each a list of shard numbers.
-Tree = Sequence[Sequence[Sequence[int]]]
+#: Shard numbers and subtrees of them.
+Tree = Sequence["int | Tree"]
 
 
-def shard_tree(shards: int, racks: int = 2, per_rack: int = 4) -> list[list[list[int]]]:
-    """Full racks of ``per_rack`` shards in regions of ``racks`` racks; leftover shards get a region each.
+def shard_tree(shards: int, rack: int = 4) -> list:
+    """A rack of shards, within a region of twice its size, within one of twice that, and so on.
 
-    A shard added beyond the full regions is thus a subtree of its own: nothing but its own weight is new, so it
-    takes rows from every region and no row moves between the shards that were there.
+    A shard is added beside the subtrees that are there, or, once a region is full, beside that region. No subtree ever
+    changes, so the new shard takes rows from all others and no row moves between the shards that were there.
     """
-    region = racks * per_rack
-    full = shards // region
-    tree = [[[r * region + k * per_rack + s for s in range(per_rack)] for k in range(racks)] for r in range(full)]
-    return tree + [[[s]] for s in range(full * region, shards)]
+    tree: list = []
+    for shard in range(shards):
+        full = shard >= rack and shard % rack == 0 and (shard // rack).bit_count() == 1
+        tree = [tree, shard] if full else [*tree, shard]
+    return tree
 
 
 def _draw(key: Column, node: str, weight: int) -> Column:
@@ -32,16 +33,15 @@ def _draw(key: Column, node: str, weight: int) -> Column:
     return F.log(uniform) / F.lit(float(weight))
 
 
-def _descend(key: Column, node, path: str) -> Column:
+def _descend(key: Column, node) -> Column:
     if isinstance(node, int):
         return F.lit(node)
     if len(node) == 1:
-        return _descend(key, node[0], f"{path}/{_name(node[0])}")
-    children = [(f"{path}/{_name(child)}", child) for child in node]
-    best = F.greatest(*[_draw(key, name, _weight(child)) for name, child in children])
+        return _descend(key, node[0])
+    best = F.greatest(*[_draw(key, _name(child), _weight(child)) for child in node])
     choice = None
-    for name, child in children:
-        wins, below = _draw(key, name, _weight(child)) == best, _descend(key, child, name)
+    for child in node:
+        wins, below = _draw(key, _name(child), _weight(child)) == best, _descend(key, child)
         choice = F.when(wins, below) if choice is None else choice.when(wins, below)
     return choice
 
@@ -51,13 +51,13 @@ def _weight(node) -> int:
 
 
 def _name(node) -> str:
-    """A subtree is named for its first shard, so adding subtrees renames none."""
-    return str(node) if isinstance(node, int) else _name(node[0])
+    """A subtree is named for the shards in it, wherever it stands, so adding shards beside or above it renames none."""
+    return str(node) if isinstance(node, int) else f"({' '.join(map(_name, node))})"
 
 
 def shard_of(key: Column, tree: Tree) -> Column:
     """The shard of a key; the key and the tree alone decide. A NULL key counts as one more key."""
-    return _descend(F.coalesce(key.cast("string"), F.lit("")), tree, "").cast("int")
+    return _descend(F.coalesce(key.cast("string"), F.lit("")), tree).cast("int")
 
 
 def sharded(docs: DataFrame, shards: int = 16, key: str = "doc_id") -> DataFrame:
