@@ -183,6 +183,14 @@ def test_repeated_rows_lose_nothing(spark):
     assert sorted((r.doc_id or 0, r.text) for r in got) == [(0, ""), (1, text), (1, text)]
 
 
+def test_rows_without_id_keep_their_own_repeats(spark):
+    # made-up texts with the same 32-bit hash, of which one repeats a document
+    own, other = f"{prose(11, 60)} 4719", f"{prose(12, 60)} 73650"
+    rows = spark.createDataFrame([(1, prose(11, 60)), (None, own), (None, other)], "doc_id long, text string")
+    assert rows.where("doc_id is null").select(F.hash(F.col("text").cast("binary"))).distinct().count() == 1
+    assert {r.text for r in repeats.without_repeats(rows).collect()} == {prose(11, 60), " 4719", other}
+
+
 def test_long_texts_are_parsed_in_pieces(monkeypatch):
     data = np.frombuffer(prose(9, 3000).encode(), np.uint8)
     whole = repeats.phrases(data, np.array([0, len(data)]))

@@ -93,7 +93,7 @@ def parse(docs: DataFrame) -> DataFrame:
                     [pa.array(c) for c in (trigger, whole, ids[a + text], marks[a + text], first.astype(np.int32), size.astype(np.int32))],
                     names=["trigger", "phrase", "doc", "mark", "first", "size"])
 
-    return docs.mapInArrow(run, "trigger long, phrase long, doc long, mark int, first int, size int")
+    return docs.mapInArrow(run, "trigger long, phrase long, doc long, mark long, first int, size int")
 
 
 def cut_out(docs: DataFrame, open_phrases: DataFrame) -> DataFrame:
@@ -128,7 +128,7 @@ def cut_out(docs: DataFrame, open_phrases: DataFrame) -> DataFrame:
                          pa.array(first), held], names=["trigger", "low", "doc", "mark", "first", "bytes"])
 
     return (docs.join(open_phrases, ["doc", "mark"]).select("doc", "mark", "text", "parts")
-            .mapInArrow(run, "trigger long, low long, doc long, mark int, first int, bytes binary"))
+            .mapInArrow(run, "trigger long, low long, doc long, mark long, first int, bytes binary"))
 
 
 def starts_in(size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -202,7 +202,7 @@ def shared_strings(dictionary: DataFrame) -> DataFrame:
             yield emit(held)
 
     return (dictionary.repartition("trigger").sortWithinPartitions("trigger", "low", "doc", "first", "mark")
-            .mapInArrow(run, "doc long, mark int, first int, size int"))
+            .mapInArrow(run, "doc long, mark long, first int, size int"))
 
 
 def without_repeats(docs: DataFrame, keep: list[str] | None = None, text: bool = True) -> DataFrame:
@@ -216,7 +216,7 @@ def without_repeats(docs: DataFrame, keep: list[str] | None = None, text: bool =
     """
     doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))
     raw = F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    source = docs.select(doc.alias("doc"), F.hash(raw).alias("mark"), raw.alias("text"))
+    source = docs.select(doc.alias("doc"), F.xxhash64(raw).alias("mark"), raw.alias("text"))
     place = F.struct("doc", "first", "mark")
     trigger = Window.partitionBy("trigger")
     held = F.when(F.col("again"), 0).otherwise(F.col("size") + LENGTH - 1)
@@ -233,7 +233,7 @@ def without_repeats(docs: DataFrame, keep: list[str] | None = None, text: bool =
     removed = (judged.where("again").select("doc", "mark", "first", "size").unionByName(shared).unionByName(copies)
                .groupBy("doc", "mark").agg(F.collect_list(F.struct("first", "size")).alias("__runs")))
     kept = [c for c in (keep or docs.columns) if c not in ("n_bytes", "n_removed", "n_spans", "kept", "text")]
-    return _removed(docs.select(*[F.col(f"`{c}`") for c in kept], doc.alias("doc"), F.hash(raw).alias("mark"), raw.alias("__text"))
+    return _removed(docs.select(*[F.col(f"`{c}`") for c in kept], doc.alias("doc"), F.xxhash64(raw).alias("mark"), raw.alias("__text"))
                     .join(removed, ["doc", "mark"], "left"), kept, text)
 
 
