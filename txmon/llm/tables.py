@@ -74,3 +74,17 @@ def steps(bounds: np.ndarray, limit: int = STEP_BYTES) -> Iterator[tuple[int, in
         last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + limit, side="right")) - 1)
         yield first, last
         first = last
+
+
+def finite_vector(name: str = "embedding") -> Column:
+    """Condition that column ``name`` is a vector without NULL, NaN or infinite components."""
+    x = F.col(name).cast("array<double>")
+    return F.coalesce(F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < F.lit(float("inf")))), F.lit(False))
+
+
+def matrix_of(column: pa.Array, width: int = 1) -> np.ndarray:
+    """The vectors of a list array without NULLs as rows, padded with zeros to ``width`` or the longest of them."""
+    lengths = np.diff(column.offsets.to_numpy())
+    matrix = np.zeros((len(column), max(width, lengths.max(initial=0))))
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = column.flatten().to_numpy()
+    return matrix
