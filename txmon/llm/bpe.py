@@ -11,12 +11,12 @@ import base64
 import gc
 import hashlib
 import os
-import re
+import struct
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,10 +26,10 @@ from txmon.llm.tables import steps, table, texts_of, with_columns
 
 #: The pattern that cuts a text into pieces, as the rank files' notes give it.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: A space after other text always starts a new piece, so texts are first cut there, which is cheap.
-WORD_BREAK = re.compile(r"(?<=\S)(?= )")
-#: Words that a Python worker remembers before it starts afresh.
-REMEMBERED = 250_000
+_VISIBLE = np.ones(256, bool)
+_VISIBLE[[*range(9, 14), *range(28, 33)]] = False
+#: Words and pieces that a Python worker remembers at most, and pairs of tokens.
+REMEMBERED, PAIRS = 150_000, 250_000
 #: Bytes of text whose unknown pieces are encoded together.
 STEP = 2 << 20
 
@@ -56,7 +56,9 @@ class Encoder:
             if len(token) > 1:
                 self.left[rank], self.right[rank] = self._halves(token)
         self.sizes = {rank: len(token) for token, rank in ranks.items()}
-        self.words: dict[str, list[int]] = {}
+        #: Token ids of words seen before, and marks that say by hash which words those are.
+        self.words: dict[str, bytes] = {}
+        self.seen = bytearray(1 << 22)
         self.pairs: dict[int, bool] = {}
 
     def _halves(self, token: bytes) -> list[int]:
@@ -109,18 +111,20 @@ class Encoder:
             return token
         raise ValueError("the vocabulary lacks a single byte")
 
-    def encode_pieces(self, pieces: set[str]) -> dict[str, list[int]]:
-        """Token ids of each piece. In sorted order, a piece starts from the prefix it shares with the one before."""
+    def encode_pieces(self, pieces: list[str]) -> dict[str, bytes]:
+        """Token ids of each piece, packed. In sorted order, a piece starts from the prefix it shares with the one before."""
         found, before, last, sizes = {}, b"", [-1], self.sizes
-        if len(self.pairs) > REMEMBERED:
+        if len(self.pairs) > PAIRS:
             self.pairs.clear()
         for raw in sorted(map(str.encode, pieces)):
             token = self.ranks.get(raw)
             if token is not None:
-                found[raw.decode()] = [token]
+                found[raw.decode()] = _packed(1, token)
                 continue
-            same, most = 0, min(len(raw), len(before))
-            while same < most and raw[same] == before[same]:
+            same = 0
+            for a, b in zip(raw, before):
+                if a != b:
+                    break
                 same += 1
             before, last = raw, last[:same + 1] + [None] * (len(raw) - same)
             for end in range(self.longest, len(raw), self.longest):  # keeps the recursion shallow in long pieces
@@ -133,22 +137,75 @@ class Encoder:
                     token = self.last_token(raw, end, last)
                 ids.append(token)
                 end -= sizes[token]
-            found[raw.decode()] = ids[::-1]
+            found[raw.decode()] = _packed(len(ids), *reversed(ids))
         return found
 
+    def token_bytes(self) -> pa.Array:
+        """The bytes of every token, by rank; empty for ranks that no token has."""
+        return pa.array([self.tokens.get(rank, b"") for rank in range(self.width)], pa.binary())
+
+    def encode_words(self, words: list[str], again: np.ndarray) -> list[bytes]:
+        """Token ids of each word as the bytes of 32-bit integers; ``again`` marks those that stand here repeatedly.
+
+        Only words and pieces seen before are remembered, since most of the distinct ones never come back.
+        """
+        known = self.words
+        found = list(map(known.get, words))
+        new = [i for i, ids in enumerate(found) if ids is None]
+        pieces = [self.pattern.findall(words[i]) for i in new]
+        ids = {p: known.get(p) for own in pieces for p in own}
+        fresh = self.encode_pieces([p for p, own in ids.items() if own is None])
+        ids.update(fresh)
+        for i, own in zip(new, pieces):
+            found[i] = ids[own[0]] if len(own) == 1 else b"".join([ids[p] for p in own])
+            if len(own) > 1 or again[i]:
+                self._remember(words[i], found[i], again[i])
+        for piece, own in fresh.items():
+            self._remember(piece, own, False)
+        return found
+
+    def _remember(self, text: str, ids: bytes, again: bool) -> None:
+        mark = hash(text) % len(self.seen)
+        if (again or self.seen[mark]) and len(self.words) < REMEMBERED:
+            self.words[text] = ids
+        self.seen[mark] = 1
+
+    def encode_array(self, texts: pa.Array) -> pa.ListArray:
+        """Token ids of each text of a binary array without NULLs."""
+        data, bounds = texts_of(texts)
+        starts = word_starts(data, bounds)
+        offsets = pa.py_buffer(np.append(starts, len(data)).astype(np.int32))
+        words = pa.Array.from_buffers(pa.string(), len(starts), [None, offsets, pa.py_buffer(data)]).dictionary_encode()
+        which = words.indices.to_numpy()
+        found = self.encode_words(words.dictionary.to_pylist(), np.bincount(which, minlength=len(words.dictionary)) > 1)
+        size = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        first, ids = np.cumsum(size) - size, np.frombuffer(b"".join(found), np.int32)
+        ends = np.concatenate([[0], np.cumsum(size[which])])
+        place = np.arange(ends[-1]) + np.repeat(first[which] - ends[:-1], size[which])
+        return pa.ListArray.from_arrays(ends[np.searchsorted(starts, bounds)].astype(np.int32), ids[place])
+
     def encode(self, texts: list[str]) -> list[list[int]]:
         """Token ids of each text."""
-        cut = [WORD_BREAK.split(t) for t in texts]
-        known = self.words
-        new = {w for words in cut for w in words if w not in known}
-        if len(known) + len(new) > REMEMBERED:
-            known.clear()
-            new = {w for words in cut for w in words}
-        pieces = {w: self.pattern.findall(w) for w in new}
-        ids = self.encode_pieces({p for found in pieces.values() for p in found})
-        known.update((w, ids[found[0]] if len(found) == 1 else [i for p in found for i in ids[p]])
-                     for w, found in pieces.items())
-        return [list(chain.from_iterable(map(known.__getitem__, words))) for words in cut]
+        return self.encode_array(pa.array(map(str.encode, texts), pa.binary())).to_pylist()
+
+
+def word_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Places where texts can be cut without changing their pieces: their starts, and spaces after visible characters.
+
+    A space after other text always starts a new piece. White space beyond ASCII has the lead byte C2, or E1 to E3 followed
+    by 80, 81 or 9A; no cut is made after any character that begins so.
+    """
+    space = np.flatnonzero(data == 32)
+    space = space[space > 0]
+    before, second, third = (data[np.maximum(space - k, 0)] for k in (1, 2, 3))
+    visible = _VISIBLE[before] & ~((before >= 128) & ((second == 0xC2) | ((third >= 0xE1) & (third <= 0xE3) & np.isin(second, (0x80, 0x81, 0x9A)))))
+    cut = np.zeros(len(data) + 1, bool)
+    cut[space[visible]] = cut[bounds[:-1]] = True
+    return np.flatnonzero(cut[:-1])
+
+
+def _packed(n: int, *ids: int) -> bytes:
+    return struct.pack(f"{n}i", *ids)
 
 
 _ENCODERS: dict[str, Encoder] = {}
@@ -181,12 +238,9 @@ def encoded(docs: DataFrame, vocabulary: Vocabulary, keep: list[str] | None = No
         for first, last in steps(bounds, STEP):
             gc.disable()  # encoding makes many small lists and no cycles, so looking for garbage only costs time
             try:
-                ids = encoder.encode([t.decode() for t in texts[first:last].to_pylist()])
+                parts.append(encoder.encode_array(texts[first:last]))
             finally:
                 gc.enable()
-            sizes = np.fromiter(map(len, ids), np.int32, len(ids))
-            flat = np.fromiter(chain.from_iterable(ids), np.int32, int(sizes.sum()))
-            parts.append(pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), flat))
         return [pa.concat_arrays(parts)]
 
     def forget() -> None:
@@ -202,11 +256,13 @@ def decoded(tokens: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     source = tokens.select(*[F.col(f"`{c}`") for c in kept])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        raw = {rank: token for token, rank in vocabulary.ranks.value.items()}
+        tokens = vocabulary.encoder().token_bytes()
         for batch in batches:
             lists = batch.column(kept.index("ids"))
-            texts = pa.array((b"".join([raw[i] for i in x.values.to_numpy().tolist()]) if x.is_valid else b""
-                              for x in lists), pa.binary())
+            _, ends, raw = tokens.take(lists.flatten()).buffers()
+            ends = np.frombuffer(ends, np.int32) if len(lists.flatten()) else np.zeros(1, np.int32)
+            first = np.concatenate([[0], np.cumsum(pc.list_value_length(lists).fill_null(0).to_numpy())])
+            texts = pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(ends[first]), raw])
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], names=[*kept, "decoded"])
 
     return source.mapInArrow(run, StructType([*source.schema, StructField("decoded", BinaryType())]))
