@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 
 from txmon.llm.labelled import SAMPLE, sample
 from txmon.llm.rolling import LOWER, Rolling, words
-from txmon.llm.tables import fold, steps, table, texts_of, with_columns
+from txmon.llm.tables import fold, steps, stored, table, texts_of, with_columns
 
 #: Hashed terms, those that the machine keeps, and the length of their vectors.
 TERMS, KEPT, RANK = 1 << 18, 4096, 4
+#: Terms of texts whose gradients are taken at once.
+PAIRS = 1 << 18
 #: A term is a word or its first so many bytes, which stand for its inflected forms.
 STEMS = (4, 5, 6)
 _IS_WORD = np.zeros(256, bool)
@@ -65,19 +67,28 @@ class Machine:
         squares = np.bincount(text, (v * v).sum(1), n)
         return self.bias + np.bincount(text, self.weights[place], n) + ((sums * sums).sum(1) - squares) / 2, sums
 
-    def fit(self, text: np.ndarray, place: np.ndarray, label: np.ndarray, rounds: int = 300, rate: float = 0.1,
-            decay: float = 2e-4) -> None:
-        """Full gradient steps of logistic loss, each parameter with a step size of its own."""
+    def fit(self, rows: list[np.ndarray], label: np.ndarray, rounds: int = 300, rate: float = 0.1, decay: float = 2e-4) -> None:
+        """Full gradient steps of logistic loss, each parameter with a step size of its own.
+
+        ``rows`` has the places of each text's kept terms. Gradients are summed over parts of about ``PAIRS`` terms.
+        """
         n, m = len(label), len(self.weights)
+        ends = np.cumsum(list(map(len, rows)))
+        cuts = np.unique(np.r_[0, np.searchsorted(ends, np.arange(PAIRS, ends[-1], PAIRS)), n])
+        parts = [(np.repeat(np.arange(b - a), list(map(len, rows[a:b]))), np.concatenate(rows[a:b]), label[a:b])
+                 for a, b in zip(cuts, cuts[1:])]
         self.bias = float(np.log((label.sum() + 1) / (n - label.sum() + 1)))
         seen = [1e-8, np.full(m, 1e-8), np.full((m, RANK), 1e-8)]
         for _ in range(rounds):
-            margin, sums = self.margins(text, place, n)
-            error = (sigmoid(margin) - label) / n
-            own = error[text]
-            pull = sums[text] - self.vectors[place]
-            grads = [error.sum(), np.bincount(place, own, m) + decay * self.weights,
-                     np.stack([np.bincount(place, own * pull[:, k], m) for k in range(RANK)], 1) + decay * self.vectors]
+            grads = [0.0, decay * self.weights, decay * self.vectors]
+            for text, place, target in parts:
+                margin, sums = self.margins(text, place, len(target))
+                error = (sigmoid(margin) - target) / n
+                own = error[text]
+                pull = sums[text] - self.vectors[place]
+                grads[0] += error.sum()
+                grads[1] += np.bincount(place, own, m)
+                grads[2] += np.stack([np.bincount(place, own * pull[:, k], m) for k in range(RANK)], 1)
             seen = [s + g * g for s, g in zip(seen, grads)]
             step = [rate * g / np.sqrt(s) for g, s in zip(grads, seen)]
             self.bias, self.weights, self.vectors = self.bias - step[0], self.weights - step[1], self.vectors - step[2]
@@ -87,25 +98,38 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -60, 60)))
 
 
-def telling_terms(rows: list[np.ndarray], label: np.ndarray, most: int = KEPT) -> np.ndarray:
-    """The terms whose presence depends most on the label, by the chi-square statistic; rare ones are left out."""
-    count, hits = np.zeros(TERMS), np.zeros(TERMS)
-    for row, positive in zip(rows, label):  # a row names a term once
-        count[row] += 1
-        if positive:
-            hits[row] += 1
-    share = max(1, label.sum()) / max(1, len(label))
+def telling_terms(count: np.ndarray, hits: np.ndarray, n: int, positive: int, most: int = KEPT) -> np.ndarray:
+    """The terms whose presence depends most on the label, by the chi-square statistic; rare ones are left out.
+
+    ``count`` has the number of texts with each term and ``hits`` that of positive ones, out of ``n`` and ``positive``.
+    """
+    share = max(1, positive) / max(1, n)
     expected = count * share
-    score = (hits - expected) ** 2 / np.maximum(expected * (1 - share) * (1 - count / (len(label) + 1)), 1e-9)
+    score = (hits - expected) ** 2 / np.maximum(expected * (1 - share) * (1 - count / (n + 1)), 1e-9)
     score[(count < 5) | (score < 15)] = 0
     best = np.argsort(-score, kind="stable")[:most]
     return np.sort(best[score[best] > 0])
 
 
+def _terms_by_label(rows: DataFrame) -> DataFrame:
+    """Number of texts with each term, and of positive ones; term -1 counts the texts themselves."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((2, TERMS + 1), np.int64)
+        for batch in batches:
+            for label, row in zip(batch.column(0).to_pylist(), batch.column(1)):
+                own = np.append(np.frombuffer(row.as_buffer(), np.int32), -1)  # a row names a term once
+                total[:1 + bool(label), own] += 1
+        some = np.flatnonzero(total[0])
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (np.where(some < TERMS, some, -1), *total[:, some])],
+                                         names=["term", "texts", "hits"])
+
+    return rows.mapInArrow(run, "term long, texts long, hits long").groupBy("term").agg(F.sum("texts"), F.sum("hits"))
+
+
 def fitted(labelled: DataFrame, label: str) -> Machine:
-    """A machine fitted in one task on a bounded number of rows (text, label), reduced to their terms by all tasks.
+    """A machine fitted in one task on a bounded number of rows (text, label), reduced by all tasks to their telling terms.
 
-    Without labelled rows nothing is known to be toxic, and every text scores 0.
+    Without labelled rows nothing is known to be toxic, and every text scores 0. A repeated row counts each time.
     """
     def reduced(texts: pa.Array) -> list[pa.Array]:
         (data, bounds), rows = texts_of(texts), []
@@ -115,29 +139,34 @@ def fitted(labelled: DataFrame, label: str) -> Machine:
             rows += [term[i:j].astype(np.int32).tobytes() for i, j in zip(first, first[1:])]
         return [pa.array(rows, pa.binary())]
 
+    rows = stored(with_columns(labelled, "terms binary", reduced, [label]), "terms")
+    found = np.array(_terms_by_label(rows).collect(), np.int64).reshape(-1, 3)
+    counts = np.zeros((2, TERMS + 1), np.int64)
+    counts[:, found[:, 0]] = found[:, 1:].T
+    n, positive = counts[:, -1].tolist()
+    machine = Machine(telling_terms(*counts[:, :-1].astype(float), n, positive))
+    if not n:
+        machine.bias = -60.0
+        return machine
+
+    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = (machine.place[np.frombuffer(x.as_buffer(), np.int32)] for x in batch.column(1))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([p[p >= 0].tobytes() for p in places], pa.binary())],
+                                             names=["label", "places"])
+
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         labels, found = [], []
         for batch in batches:
             labels += batch.column(0).to_pylist()
             found += [np.frombuffer(x, np.int32) for x in batch.column(1).to_pylist()]
-        target = np.array(labels, float)
-        kept = telling_terms(found, target)
-        machine = Machine(kept)
-        if len(target):
-            own = [place[place >= 0] for place in (machine.place[row] for row in found)]
-            text = np.repeat(np.arange(len(own)), list(map(len, own)))
-            machine.fit(text, np.concatenate(own), target)
+        machine.fit(found, np.array(labels, float))
         yield pa.RecordBatch.from_arrays(
-            [pa.array([machine.bias]), *(pa.array([x.tobytes()], pa.binary()) for x in (kept, machine.weights, machine.vectors))],
-            names=["bias", "kept", "weights", "vectors"])
+            [pa.array([machine.bias]), *(pa.array([x.tobytes()], pa.binary()) for x in (machine.weights, machine.vectors))],
+            names=["bias", "weights", "vectors"])
 
-    model = (with_columns(labelled, "terms binary", reduced, [label]).orderBy(F.xxhash64("terms")).coalesce(1)
-             .mapInArrow(fit, "bias double, kept binary, weights binary, vectors binary").first())
-    if model is None or not len(model.weights) and model.bias == 0:
-        machine = Machine(np.zeros(0, np.int64))
-        machine.bias = -60.0
-        return machine
-    machine = Machine(np.frombuffer(model.kept, np.int64))
+    model = (rows.mapInArrow(chosen, "label int, places binary").orderBy(F.xxhash64("places"), "label").coalesce(1)
+             .mapInArrow(fit, "bias double, weights binary, vectors binary").first())
     machine.bias, machine.weights = model.bias, np.frombuffer(model.weights)
     machine.vectors = np.frombuffer(model.vectors).reshape(-1, RANK)
     return machine
