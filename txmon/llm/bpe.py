@@ -26,12 +26,15 @@ from txmon.llm.tables import steps, table, texts_of, with_columns
 
 #: The pattern that cuts a text into pieces, as the rank files' notes give it.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Tokens are looked up by their last so many bytes; where none has these, the last token is shorter.
+TAIL = 4
+SHORT = tuple(range(TAIL - 1, 0, -1))
 _VISIBLE = np.ones(256, bool)
 _VISIBLE[[*range(9, 14), *range(28, 33)]] = False
 #: Words and pieces that a Python worker remembers at most, and pairs of tokens.
 REMEMBERED, PAIRS = 150_000, 250_000
 #: Bytes of text whose unknown pieces are encoded together.
-STEP = 2 << 20
+STEP = 4 << 20
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -56,6 +59,11 @@ class Encoder:
             if len(token) > 1:
                 self.left[rank], self.right[rank] = self._halves(token)
         self.sizes = {rank: len(token) for token, rank in ranks.items()}
+        #: The lengths that tokens with the same last bytes have, longest first.
+        tails: dict[bytes, set[int]] = {}
+        for token in ranks:
+            tails.setdefault(token[-TAIL:], set(SHORT)).add(len(token))
+        self.tails = {tail: tuple(sorted(sizes, reverse=True)) for tail, sizes in tails.items()}
         #: Token ids of words seen before, and marks that say by hash which words those are.
         self.words: dict[str, bytes] = {}
         self.seen = bytearray(1 << 22)
@@ -93,7 +101,10 @@ class Encoder:
         text that starts with the same bytes, so appended or edited text keeps those before its first new byte.
         """
         get, width, pairs = self.ranks.get, self.width, self.pairs
-        for start in range(max(0, end - self.longest), end):
+        for size in self.tails.get(piece[max(0, end - TAIL):end], SHORT):
+            start = end - size
+            if start < 0:
+                continue
             token = get(piece[start:end])
             if token is None:
                 continue
@@ -113,31 +124,35 @@ class Encoder:
 
     def encode_pieces(self, pieces: list[str]) -> dict[str, bytes]:
         """Token ids of each piece, packed. In sorted order, a piece starts from the prefix it shares with the one before."""
-        found, before, last, sizes = {}, b"", [-1], self.sizes
+        found, sizes, get, last_token = {}, self.sizes, self.ranks.get, self.last_token
         if len(self.pairs) > PAIRS:
             self.pairs.clear()
-        for raw in sorted(map(str.encode, pieces)):
-            token = self.ranks.get(raw)
+        before, last = b"", [-1]
+        for piece in sorted(pieces):
+            raw = piece.encode()
+            token = get(raw)
             if token is not None:
-                found[raw.decode()] = _packed(1, token)
+                found[piece] = _packed(1, token)
                 continue
-            same = 0
+            end, same = len(raw), 0
             for a, b in zip(raw, before):
                 if a != b:
                     break
                 same += 1
-            before, last = raw, last[:same + 1] + [None] * (len(raw) - same)
-            for end in range(self.longest, len(raw), self.longest):  # keeps the recursion shallow in long pieces
-                if last[end] is None:
-                    self.last_token(raw, end, last)
-            ids, end = [], len(raw)
+            last[same + 1:] = [None] * (end - same)
+            before = raw
+            for stop in range(self.longest, end, self.longest):  # keeps the recursion shallow in long pieces
+                if last[stop] is None:
+                    last_token(raw, stop, last)
+            ids = []
             while end:
                 token = last[end]
                 if token is None:
-                    token = self.last_token(raw, end, last)
+                    token = last_token(raw, end, last)
                 ids.append(token)
                 end -= sizes[token]
-            found[raw.decode()] = _packed(len(ids), *reversed(ids))
+            ids.reverse()
+            found[piece] = _packed(len(ids), *ids)
         return found
 
     def token_bytes(self) -> pa.Array:
@@ -177,7 +192,7 @@ class Encoder:
         offsets = pa.py_buffer(np.append(starts, len(data)).astype(np.int32))
         words = pa.Array.from_buffers(pa.string(), len(starts), [None, offsets, pa.py_buffer(data)]).dictionary_encode()
         which = words.indices.to_numpy()
-        found = self.encode_words(words.dictionary.to_pylist(), np.bincount(which, minlength=len(words.dictionary)) > 1)
+        found = self.encode_words(words.dictionary.to_numpy(zero_copy_only=False).tolist(), np.bincount(which, minlength=len(words.dictionary)) > 1)
         size = np.fromiter(map(len, found), np.int64, len(found)) // 4
         first, ids = np.cumsum(size) - size, np.frombuffer(b"".join(found), np.int32)
         ends = np.concatenate([[0], np.cumsum(size[which])])
