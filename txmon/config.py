@@ -43,6 +43,8 @@ IDENTITY_RATE_DAYS = 731
 
 # Decimal type used to sum amounts exactly, so that means do not depend on summation order.
 AMOUNT_DECIMAL = "decimal(38,6)"
+# USD values from here on count as missing.
+LARGEST_AMOUNT = 1e20
 # Number of decimals that amounts and ratios are rounded to, and compared at.
 VALUE_SCALE = 6
 

@@ -51,12 +51,14 @@ def amount_usd(
 ) -> Column:
     """USD value: transfers are units x price x fund-currency rate, others settlement x own-currency rate.
 
-    A missing factor gives NULL; the value is rounded to the configured scale.
+    A missing factor gives NULL, and so does a value of ``config.LARGEST_AMOUNT`` or more, which can only be an error and
+    would not fit into exact sums. The value is rounded to the configured scale.
     """
     is_transfer = _col(txn_type) == F.lit(config.TRANSFER_TYPE)
     transfer_value = _col(units) * _col(nav) * _col(fund_rate)
     other_value = no_nan(settlement) * _col(txn_rate)
-    return rounded(F.when(is_transfer, transfer_value).otherwise(other_value))
+    value = F.when(is_transfer, transfer_value).otherwise(other_value)
+    return rounded(F.when(F.abs(value) < F.lit(config.LARGEST_AMOUNT), value))
 
 
 def increase_ratio(numerator: str | Column, denominator: str | Column, no_history: float) -> Column:

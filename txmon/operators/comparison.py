@@ -41,13 +41,15 @@ def _with_running_values(partials: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def _with_as_of_dates(days: DataFrame, start: Column, end: Column) -> DataFrame:
-    """Each trading day once with a NULL ``as_of``, and once for every as-of date whose latest trading day it is and
-    whose trigger window holds it."""
-    last = F.least(F.date_sub("_next", 1), F.date_add("_day", _MAX_TRIGGER_DAYS))
+def _with_as_of_dates(days: DataFrame, start: Column, end: Column, idle: bool) -> DataFrame:
+    """Each trading day once with a NULL ``as_of``, and once for every as-of date whose latest trading day it is.
+
+    Unless ``idle`` is set, only as-of dates whose trigger window holds that day are taken.
+    """
+    last = F.least(F.date_sub("_next", 1), end if idle else F.date_add("_day", _MAX_TRIGGER_DAYS))
     served = F.filter(
         F.sequence("_day", last),
-        lambda d: (d >= start) & (d <= end) & (F.add_months(d, -1) < F.col("_day")),
+        lambda d: (d >= start) & (d <= end) & (F.lit(idle) | (F.add_months(d, -1) < F.col("_day"))),
     )
     return days.withColumn("as_of", F.explode(F.concat(F.array(F.lit(None).cast("date")), served)))
 
@@ -56,8 +58,8 @@ def _with_window_values(dated: DataFrame, keys: list[str]) -> DataFrame:
     """As-of rows with the running values at both ends of their lookback window ``(y, m]``.
 
     Trading days and as-of dates are put in one order, by ``m`` for the window's end and by ``y`` for its start, so
-    that each as-of date reads the nearest trading day up to ``m`` and the nearest one after ``y``. The latter always
-    exists, since an as-of date has a trading day in its trigger window.
+    that each as-of date reads the nearest trading day up to ``m`` and the nearest one after ``y``. Without the latter
+    the windows are empty.
     """
     m, y = as_of_bounds(F.col("as_of"))
     is_day = F.col("as_of").isNull()
@@ -89,6 +91,7 @@ def window_comparison(
     no_history: float,
     value: str = "amount_usd",
     day: str = "trade_date",
+    idle: bool = False,
 ) -> DataFrame:
     """Trigger and lookback statistics of ``value`` per key for each of ``as_of_days`` dates ending ``as_of_end``.
 
@@ -96,7 +99,8 @@ def window_comparison(
     the values in ``(m, d]``, ``trigger_peak`` the maximum on ``d`` itself, and ``lookback_avg`` and
     ``lookback_peak`` the mean and maximum over ``(y, m]``. NULL values are skipped. One row per as-of date and
     key that has a row in its trigger window; rows with a NULL key are ignored. ``increase_avg`` and
-    ``increase_peak`` are :func:`txmon.functions.rules.increase_ratio` with default ``no_history``.
+    ``increase_peak`` are :func:`txmon.functions.rules.increase_ratio` with default ``no_history``. With ``idle``, a key
+    has a row for every as-of date from its first row on, also where nothing stands in the trigger window.
 
     Plan: rows are reduced to one partial per key and day (combined map-side, so a hot key is cut to one row per
     day before the shuffle), then partitioned by key once; every later step stays in that partitioning. A window
@@ -121,7 +125,7 @@ def window_comparison(
     # A trading day becomes up to 32 rows further on, so partitions that look small here are not merged.
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     by_key = partials.repartition(partitions, *keys)
-    dated = _with_as_of_dates(_with_running_values(by_key, keys), start, end)
+    dated = _with_as_of_dates(_with_running_values(by_key, keys), start, end, idle)
     stats = _with_window_values(dated, keys).select(
         *keys,
         "as_of",

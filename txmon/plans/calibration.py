@@ -11,7 +11,7 @@ from txmon.operators.quantiles import approx_lower_quantiles, lower_quantiles
 from txmon.plans.ledger import usd_ledger
 from txmon.plans.segmentation import attach_segments, segments_for
 from txmon.sources.files import read_headed, write_headed
-from txmon.sources.snapshots import write_ledger
+from txmon.sources.snapshots import read_ledger, write_ledger
 from txmon.sources.store import run_folder
 from txmon.sources.tables import Registry
 
@@ -84,12 +84,13 @@ def with_metric(thresholds_df: DataFrame, metric: str) -> DataFrame:
     return thresholds_df.select(F.lit(metric).alias("metric"), *SEGMENT_PAIR, "percentile", "threshold")
 
 
-def segmented_calibration_ledger(reg: Registry, segments: DataFrame | None = None) -> DataFrame:
-    return attach_segments(calibration_ledger(reg), segments if segments is not None else segments_for(reg))
+def segmented_calibration_ledger(reg: Registry, segments: DataFrame | None = None, ledger: DataFrame | None = None) -> DataFrame:
+    """The calibration ledger, or a stored one, with each holder's segment."""
+    return attach_segments(calibration_ledger(reg) if ledger is None else ledger, segments_for(reg) if segments is None else segments)
 
 
-def calibration_comparison(reg: Registry, segments: DataFrame | None = None) -> DataFrame:
-    return behaviour_comparison(segmented_calibration_ledger(reg, segments))
+def calibration_comparison(reg: Registry, segments: DataFrame | None = None, ledger: DataFrame | None = None) -> DataFrame:
+    return behaviour_comparison(segmented_calibration_ledger(reg, segments, ledger))
 
 
 def _checkpointed(df: DataFrame) -> DataFrame:
@@ -125,26 +126,30 @@ def calibration_points_peak_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def all_thresholds(reg: Registry, approximate: bool = False, segments: DataFrame | None = None,
-                   metrics: tuple[str, ...] = METRICS) -> DataFrame:
-    """Thresholds of the given metrics; ``segments`` defaults to the segmentation of the default year."""
-    points = _checkpointed(long_points(calibration_comparison(reg, segments), metrics))
+                   metrics: tuple[str, ...] = METRICS, ledger: DataFrame | None = None) -> DataFrame:
+    """Thresholds of the given metrics; ``segments`` and ``ledger`` default to those of the default years."""
+    points = _checkpointed(long_points(calibration_comparison(reg, segments, ledger), metrics))
     return thresholds(points, approximate)
 
 
-def _thresholds_job(spark: SparkSession, folder: str, metric: str, out: str | None) -> DataFrame:
+def _thresholds_job(spark: SparkSession, folder: str, metric: str, out: str | None, snapshot: str | None) -> DataFrame:
     path = out or run_folder(spark, f"thresholds-{metric}")
-    write_headed(metric_thresholds(all_thresholds(Registry(spark, folder), metrics=(metric,)), metric), path)
+    ledger = read_ledger(spark, snapshot) if snapshot else None
+    write_headed(metric_thresholds(all_thresholds(Registry(spark, folder), metrics=(metric,), ledger=ledger), metric), path)
     return read_headed(spark, path, schemas.THRESHOLDS)
 
 
-def thresholds_avg_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Average-growth thresholds, written as a headed file and read back."""
-    return _thresholds_job(spark, folder, "avg", out)
+def thresholds_avg_job(spark: SparkSession, folder: str, out: str | None = None, snapshot: str | None = None) -> DataFrame:
+    """Average-growth thresholds, written as a headed file and read back.
 
+    ``snapshot`` is the folder of a stored calibration ledger, which is then not built again.
+    """
+    return _thresholds_job(spark, folder, "avg", out, snapshot)
 
-def thresholds_peak_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Peak-growth thresholds, written as a headed file and read back."""
-    return _thresholds_job(spark, folder, "peak", out)
+
+def thresholds_peak_job(spark: SparkSession, folder: str, out: str | None = None, snapshot: str | None = None) -> DataFrame:
+    """Peak-growth thresholds, written as a headed file and read back; ``snapshot`` as in :func:`thresholds_avg_job`."""
+    return _thresholds_job(spark, folder, "peak", out, snapshot)
 
 
 def approx_thresholds_avg_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from txmon import config, schemas
 from txmon.functions.rules import risk_threshold
@@ -16,12 +17,13 @@ from txmon.plans.calibration import (
 from txmon.plans.ledger import usd_ledger
 from txmon.plans.segmentation import attach_segments, segments_for
 from txmon.sources.files import read_headed, write_headed
-from txmon.sources.store import run_folder
+from txmon.sources.store import read_if_written, run_folder
 from txmon.sources.tables import Registry
 
 DETECTION_KEYS = [*SEGMENT_PAIR, "risk_rating", "holder_id", "fund_id"]
 ALERT_COLUMNS = schemas.ALERT_COLUMNS
 THRESHOLD_COLUMNS = ALERT_COLUMNS[8:]
+MARK = T.StructType([T.StructField("id", T.LongType(), True)])
 
 
 def detection_comparison(
@@ -92,7 +94,7 @@ class DetectionInputs:
 
     def __init__(self, spark: SparkSession, folder: str, base: str):
         self.spark, self.reg, self.base = spark, Registry(spark, folder), base
-        self.segments_path = f"{base}/segments"
+        self.segments_path, self.mark_path = f"{base}/segments", f"{base}/complete"
         self.avg_path, self.peak_path = f"{base}/thresholds_avg", f"{base}/thresholds_peak"
 
     def write(self) -> "DetectionInputs":
@@ -100,8 +102,13 @@ class DetectionInputs:
         long = all_thresholds(self.reg, segments=self.segments())
         write_headed(metric_thresholds(long, "avg"), self.avg_path)
         write_headed(metric_thresholds(long, "peak"), self.peak_path)
+        self.spark.range(1).write.mode("overwrite").parquet(self.mark_path)
         return self
 
+    def written(self) -> bool:
+        """Whether all inputs are there; a stop while they are written leaves this false."""
+        return read_if_written(self.spark, self.mark_path, MARK).count() > 0
+
     def segments(self) -> DataFrame:
         return read_headed(self.spark, self.segments_path, schemas.SEGMENTS)
 
@@ -144,6 +151,7 @@ def alerts_peak_job(spark: SparkSession, folder: str, out: str | None = None) ->
 
 
 def comparison_and_matrix(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The detection comparison, stored, and the threshold matrix it is judged by."""
     inputs = DetectionInputs(spark, folder, run_folder(spark, "alerts")).write()
     comparison = detection_comparison_for(inputs).checkpoint(eager=True)
     return comparison, inputs.matrix()

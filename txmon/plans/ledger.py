@@ -32,7 +32,7 @@ def _lit_date(d: DateLike) -> Column:
 
 
 def type_rule(scenario: str) -> Column:
-    """Admitted transaction types and sub-types; codes compare exactly and a NULL sub-type passes."""
+    """Admitted transaction types and sub-types; codes compare exactly and a NULL sub-type passes. NULL for a NULL type."""
     t, sub = F.col("txn_type"), F.col("txn_subtype")
     allowed = dict(config.CORE_TYPE_EXCLUSIONS)
     if scenario != config.CIB:
@@ -41,7 +41,7 @@ def type_rule(scenario: str) -> Column:
     for code, excluded in allowed.items():
         c = (t == F.lit(code)) & (sub.isNull() | ~sub.isin(*excluded))
         cond = c if cond is None else cond | c
-    return F.coalesce(cond, F.lit(False))
+    return cond
 
 
 def remarks_rule() -> Column:
@@ -55,7 +55,7 @@ def remarks_rule() -> Column:
 
 
 def flag_rule() -> Column:
-    return F.coalesce(F.col("alloted_flag") == F.lit(config.ALLOTTED_FLAG), F.lit(False))
+    return F.col("alloted_flag") == F.lit(config.ALLOTTED_FLAG)
 
 
 def ref_type_rule() -> Column:
@@ -63,7 +63,10 @@ def ref_type_rule() -> Column:
 
 
 def eligibility_rules(scenario: str, start: DateLike, end: DateLike) -> list[tuple[str, Column]]:
-    """The admission rules in the order they are reported; each column is true when the row passes."""
+    """The admission rules in the order they are reported; each column is true when the row passes.
+
+    A rule is NULL where the value it tests is missing, which a filter takes as not passed.
+    """
     day = F.to_date(F.col("date_alloted"))
     return [
         ("no_date", F.col("date_alloted").isNotNull()),
@@ -90,6 +93,7 @@ def admitted_deliveries(
         "txn_no", "holder_id", "fund_id", F.to_date("date_alloted").alias("trade_date"), "txn_type",
         no_nan("settlement_amount").alias("settlement_amount"), "txn_currency",
         no_nan("units_confirmed").alias("units_confirmed"), no_nan("units_alloted").alias("units_alloted"),
+        F.to_date("load_ts").alias("load_date"),
     )
 
 

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txmon import config
 from txmon.functions.dates import as_of_bounds
+from txmon.functions.rules import no_nan, rounded
 from txmon.operators.series import series_gaps
 from txmon.plans.calibration import SEGMENT_PAIR, all_thresholds, threshold_matrix
 from txmon.plans.detection import DETECTION_KEYS
@@ -74,9 +75,44 @@ def fanout(ledger: DataFrame, reg: Registry) -> DataFrame:
     )
 
 
+def minimum_breaches(eligible: DataFrame, funds: DataFrame, limits: DataFrame, daily_fx: DataFrame) -> DataFrame:
+    """Trades under the minimum amount or units of their fund and type in force on the trade date.
+
+    Limits dated the same day are in force together until the next date, so each has a span of days, and a trade meets only
+    the limits of its own fund and type. Of several minimums the smallest counts; a missing value breaks no minimum.
+    """
+    own = ["fund_id", "txn_type"]
+    dated = limits.where(F.col("rule_effective_date").isNotNull())
+    days = dated.select(*own, "rule_effective_date").distinct()
+    until = F.lead("rule_effective_date").over(Window.partitionBy(*own).orderBy("rule_effective_date"))
+    spans = dated.join(days.withColumn("_until", until), [*own, "rule_effective_date"]).groupBy(*own, "rule_effective_date", "_until").agg(
+        F.min(no_nan("min_txn_amount")).alias("_amount"), F.min(no_nan("min_txn_units")).alias("min_units"))
+    rate = daily_fx.select(F.col("day").alias("trade_date"), "currency", "rate")
+    trades = (eligible.join(rate.withColumnsRenamed({"currency": "txn_currency", "rate": "_rate"}), ["txn_currency", "trade_date"], "left")
+              .withColumn("amount_usd", rounded(F.col("settlement_amount") * F.col("_rate")))
+              .withColumn("units", F.when(F.col("units_confirmed") > 0, F.col("units_confirmed"))
+                          .when(F.col("units_alloted") > 0, F.col("units_alloted"))))
+    in_force = (F.col("trade_date") >= F.col("rule_effective_date")) & (F.col("_until").isNull() | (F.col("trade_date") < F.col("_until")))
+    currency = current_fund_currency(funds).distinct().withColumnRenamed("base_currency", "currency")
+    minimum = (trades.join(spans, own).where(in_force).join(currency, "fund_id", "left").join(rate, ["currency", "trade_date"], "left")
+               .groupBy("txn_no", "holder_id", "fund_id", "trade_date", "txn_type", "amount_usd", "units", "min_units")
+               .agg(F.min(rounded(F.col("_amount") * F.col("rate"))).alias("min_amount_usd")))
+    below_amount = F.coalesce((F.col("amount_usd") > 0) & (F.col("amount_usd") < F.col("min_amount_usd")), F.lit(False))
+    below_units = F.coalesce(F.col("units") < F.col("min_units"), F.lit(False))
+    return minimum.select("txn_no", "holder_id", "fund_id", "trade_date", "txn_type", "amount_usd", "min_amount_usd", "units", "min_units",
+                          below_amount.alias("below_amount"), below_units.alias("below_units")).where("below_amount or below_units")
+
+
 # ---------------------------------------------------------------------------------------------- jobs
 
 
+def fund_minimum_breaches_job(spark: SparkSession, folder: str, start="2016-01-01", end="2017-12-31") -> DataFrame:
+    """Accepted trades below the fund's minimum amount or units, for compliance follow-up."""
+    reg = Registry(spark, folder)
+    return minimum_breaches(eligible_transactions(reg.fund_txns, config.CIB, start, end), reg.fund_profiles, reg.fund_txn_limits,
+                            daily_fx_series(reg.fx_rates, end))
+
+
 def feed_quality_report_job(spark: SparkSession, folder: str) -> DataFrame:
     reg = Registry(spark, folder)
     return feed_quality(reg.fund_txns, reg.unit_holders)

@@ -32,12 +32,15 @@ def _texts(schema: T.StructType, change) -> list[Column]:
     return [change(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in schema.fields]
 
 
-def write_headed(df: DataFrame, path: str) -> None:
+def write_headed(df: DataFrame, path: str, order: list[str] | None = None) -> None:
     """Overwrites ``path`` with headed CSV of two or more columns; an empty table still gets its header.
 
-    :func:`read_headed` gives back any text as it was. Each row stays on one line, so large files can be split.
+    :func:`read_headed` gives back any text as it was. Each row stays on one line, so large files can be split. With
+    ``order``, the rows are sorted by these columns, NULLs first, when the files are read by name: every task sorts one
+    range of them. Name enough columns to tell the rows of the most common value apart, or they share a task.
     """
-    df.select(*_texts(df.schema, _on_one_line)).write.mode("overwrite").options(**_FORMAT).csv(path)
+    rows = df.orderBy(*order) if order else df
+    rows.select(*_texts(df.schema, _on_one_line)).write.mode("overwrite").options(**_FORMAT).csv(path)
 
 
 def read_headed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
