@@ -44,7 +44,7 @@ def calibration_points(comparison: DataFrame, metric: str, keys: list[str] = CAL
     )
 
 
-def long_points(comparison: DataFrame, metrics: tuple[str, ...] = METRICS) -> DataFrame:
+def long_points(comparison: DataFrame, metrics: tuple[str, ...] = METRICS, keys: list[str] = CALIBRATION_KEYS) -> DataFrame:
     """Points of the given metrics in one table (``metric``, keys, ``increase``), from one pass over the comparison."""
     each = [
         F.struct(F.lit(m).alias("metric"), F.col(f"trigger_{m}").alias("_trigger"), F.col(f"lookback_{m}").alias("_lookback"),
@@ -52,11 +52,11 @@ def long_points(comparison: DataFrame, metrics: tuple[str, ...] = METRICS) -> Da
         for m in metrics
     ]
     return (
-        comparison.select(*CALIBRATION_KEYS, F.explode(F.array(*each)).alias("_point"))
-        .select("_point.*", *CALIBRATION_KEYS)
+        comparison.select(*keys, F.explode(F.array(*each)).alias("_point"))
+        .select("_point.*", *keys)
         .where(F.col("increase") > 0)
         .distinct()
-        .select("metric", *CALIBRATION_KEYS, "increase")
+        .select("metric", *keys, "increase")
     )
 
 
@@ -66,14 +66,14 @@ def thresholds(points: DataFrame, approximate: bool = False) -> DataFrame:
     return fn(points, ["metric", *SEGMENT_PAIR], "increase")
 
 
-def threshold_matrix(long_thresholds: DataFrame) -> DataFrame:
-    """Both metrics' thresholds side by side per segment pair; several rows for one cell are averaged."""
+def threshold_matrix(long_thresholds: DataFrame, by: list[str] = SEGMENT_PAIR) -> DataFrame:
+    """Both metrics' thresholds side by side per segment pair, or per ``by``; several rows for one cell are averaged."""
     cells = []
     for m in METRICS:
         for q in config.PERCENTILES:
             hit = (F.col("metric") == F.lit(m)) & (F.col("percentile") == F.lit(q))
             cells.append(F.avg(F.when(hit, F.col("threshold"))).alias(f"{m}_p{int(round(q * 100))}"))
-    return long_thresholds.groupBy(*SEGMENT_PAIR).agg(*cells)
+    return long_thresholds.groupBy(*by).agg(*cells)
 
 
 def metric_thresholds(long_thresholds: DataFrame, metric: str) -> DataFrame:

@@ -38,16 +38,18 @@ def detection_comparison(
     )
 
 
-def raised_alerts(comparison: DataFrame, matrix: DataFrame, metric: str) -> DataFrame:
+def raised_alerts(comparison: DataFrame, matrix: DataFrame, metric: str, run: list[str] | None = None) -> DataFrame:
     """Comparison rows whose ratio is strictly above the threshold of the holder's risk list, with as-of date.
 
     The threshold matrix has at most one row per segment pair, so it is broadcast. Ratings outside the three
-    lists, and missing thresholds, never alert.
+    lists, and missing thresholds, never alert. ``run`` names columns that tell several runs' thresholds apart.
     """
+    run = run or []
     suffix = {q: f"{metric}_p{int(round(q * 100))}" for q in config.PERCENTILES}
-    joined = comparison.join(F.broadcast(matrix), SEGMENT_PAIR)
+    joined = comparison.join(F.broadcast(matrix), [*run, *SEGMENT_PAIR])
     limit = risk_threshold("risk_rating", suffix[0.5], suffix[0.75], suffix[0.95])
     return joined.where(F.col(f"increase_{metric}") > limit).select(
+        *run,
         *DETECTION_KEYS[:3], "holder_id", "fund_id",
         F.col(f"trigger_{metric}").alias("trigger_value"),
         F.col(f"lookback_{metric}").alias("lookback_value"),

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txmon import config, schemas
-from txmon.functions.dates import as_of_bounds
+from txmon.functions.dates import as_of_bounds, lookback_start
 from txmon.functions.rules import increase_ratio, risk_threshold, rounded
 from txmon.operators.comparison import window_comparison
 from txmon.operators.intervals import merged_intervals, within
@@ -34,6 +34,31 @@ def _all_raised(comparison: DataFrame, matrix: DataFrame) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+# ---------------------------------------------------------------------------------------------- cases
+
+
+def alert_cases(raised: DataFrame) -> DataFrame:
+    """Unbroken stretches of alerting days per holder and fund, numbered by date; ``raised`` has metric, as_of and increase."""
+    pair = ["holder_id", "fund_id"]
+    days = raised.groupBy(*pair, "as_of").agg(*[F.max(F.col("metric") == F.lit(m)).alias(m) for m in METRICS], F.max("increase").alias("increase"))
+    by_day = Window.partitionBy(*pair).orderBy("as_of")
+    opens = F.coalesce(F.date_sub("as_of", 1) != F.lag("as_of").over(by_day), F.lit(True)).cast("int")
+    return (days.withColumn("_opens", opens).withColumn("case_no", F.sum("_opens").over(by_day).cast("int"))
+            .groupBy(*pair, "case_no").agg(
+                F.min("as_of").alias("opened_on"), F.max("as_of").alias("last_on"), F.count(F.lit(1)).cast("int").alias("days"),
+                F.when(F.max("avg") & F.max("peak"), "both").when(F.max("avg"), "avg").otherwise("peak").alias("metrics"),
+                F.max("increase").alias("max_increase")))
+
+
+def alert_cases_job(spark: SparkSession, folder: str, end="2017-12-31", days: int = 365, out: str | None = None) -> DataFrame:
+    """The cases of a year of as-of dates, each judged over its full lookback year."""
+    inputs = DetectionInputs(spark, folder, out or run_folder(spark, "cases")).write()
+    last = config.as_date(end)
+    ledger = usd_ledger(inputs.reg, config.CIB, lookback_start(last - dt.timedelta(days=days - 1)), last)
+    comparison = detection_comparison(ledger, inputs.segments(), last, days).checkpoint(eager=True)
+    return alert_cases(_all_raised(comparison, inputs.matrix()))
+
+
 # ---------------------------------------------------------------------------------------------- evidence
 
 
