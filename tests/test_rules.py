@@ -73,11 +73,24 @@ def test_lower_quantiles_large_group_exact(spark):
     assert got == {q: float(int((n - 1) * q)) for q in (0.5, 0.75, 0.95)}
 
 
+def test_quantiles_are_exact_where_all_values_are_ranked(spark):
+    """A bracket as wide as the group leaves every value to be ranked, in several ranges."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        df = spark.range(9000).select((F.col("id") % 2).alias("g"), F.floor((F.col("id") * 7919 % 9000) / 6).cast("double").alias("v"))
+        got = {(r.g, r.percentile): r.threshold for r in lower_quantiles(df, ["g"], "v", accuracy=1).collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    own = {g: sorted(float(i * 7919 % 9000 // 6) for i in range(g, 9000, 2)) for g in (0, 1)}
+    assert got == {(g, q): own[g][int((len(own[g]) - 1) * q)] for g in own for q in (0.5, 0.75, 0.95)}
+
+
 def test_daily_series_fill(spark):
     quotes = spark.createDataFrame([("X", D(2017, 1, 2), 1.0), ("X", D(2017, 1, 2), 1.2), ("X", D(2017, 1, 5), 1.3)],
                                    "k string, day date, v double")
     got = sorted((r["day"], round(r["v"], 9)) for r in daily_series(quotes, "k", "day", "v").collect())
     assert got == [(D(2017, 1, 2), 1.1), (D(2017, 1, 3), 1.1), (D(2017, 1, 4), 1.1), (D(2017, 1, 5), 1.3)]
+    assert daily_series(quotes, "k", "day", "v", "2017-01-08").count() == 7
     gaps = series_gaps(quotes, "k", "day").first()
     assert (gaps["quote_days"], gaps["filled_days"], gaps["longest_gap"]) == (2, 2, 2)
 

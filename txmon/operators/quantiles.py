@@ -13,6 +13,21 @@ def _target_rank(n: Column, q: Column) -> Column:
     return F.floor((n - F.lit(1)).cast("double") * q).cast("long")
 
 
+def ranked(values: DataFrame, groups: list[str], value: str, count: str) -> DataFrame:
+    """Adds ``_before``, the number of smaller entries in the row's group, where each row stands for ``count`` equal ones.
+
+    Rows are sorted in ranges of groups and values, so a large group is spread over many tasks; each range counts its own
+    rows and begins where the ranges before it end. The ranges are stored, since a repeated sampling could draw others.
+    """
+    placed = values.repartitionByRange(*groups, value).withColumn("_range", F.spark_partition_id()).checkpoint(eager=True)
+    sizes = placed.groupBy(*groups, "_range").agg(F.sum(count).alias("_size"))
+    so_far = Window.partitionBy(*groups).orderBy("_range")
+    starts = sizes.select(*groups, "_range", (F.sum("_size").over(so_far) - F.col("_size")).alias("_start"))
+    own = Window.partitionBy(*groups, "_range").orderBy(value)
+    return (placed.join(starts, [*groups, "_range"])
+            .withColumn("_before", F.col("_start") + F.sum(count).over(own) - F.col(count)).drop("_range", "_start"))
+
+
 def lower_quantiles(
     points: DataFrame,
     groups: list[str],
@@ -26,9 +41,9 @@ def lower_quantiles(
     ranking whole groups would put each group in one task. Instead a sketch brackets each target position
     between two observed values, one pass counts the values below and inside each bracket, and only the
     distinct values inside a bracket (about ``4 n / accuracy`` positions) are ranked. Ties collapse before the
-    ranking, so a value repeated a billion times costs one row. If a bracket ever missed its target, that group
-    falls back to ranking all its distinct values, so the result is exact in every case. ``points`` is read
-    three times; materialise it first when it is expensive.
+    ranking, so a value repeated a billion times costs one row. If a bracket ever missed its target, all distinct
+    values of that group are ranked, so the result is exact in every case. :func:`ranked` spreads that work over tasks,
+    however large a group is. ``points`` is read three times; materialise it first when it is expensive.
     """
     width = 2.0 / accuracy
     probes = sorted({p for q in percentiles for p in (max(0.0, q - width), min(1.0, q + width))})
@@ -56,10 +71,9 @@ def lower_quantiles(
         ).alias("_b"),
     ).select(*groups, "_b.*")
 
-    # At most one row per group and percentile: the groups are the caller's segment keys.
     v = F.col(value)
     counted = (
-        points.join(F.broadcast(bounds), groups)
+        points.join(bounds, groups)
         .groupBy(*groups, "percentile", "_k")
         .agg(
             F.sum(F.when(v < F.col("_lo"), 1).otherwise(0)).alias("_below"),
@@ -71,16 +85,13 @@ def lower_quantiles(
         .withColumn("_offset", F.when(F.col("_ok"), F.col("_below")).otherwise(F.lit(0)))
     )
     candidates = (
-        points.join(F.broadcast(counted), groups)
+        points.join(counted, groups)
         .where(~F.col("_ok") | ((v >= F.col("_lo")) & (v <= F.col("_hi"))))
         .groupBy(*groups, "percentile", "_k", "_offset", value)
         .agg(F.count(F.lit(1)).alias("_c"))
     )
-    w = Window.partitionBy(*groups, "percentile").orderBy(value)
-    ranked = candidates.withColumn("_upto", F.col("_offset") + F.sum("_c").over(w)).withColumn(
-        "_before", F.col("_upto") - F.col("_c")
-    )
-    return ranked.where((F.col("_before") <= F.col("_k")) & (F.col("_k") < F.col("_upto"))).select(
+    place = F.col("_k") - F.col("_offset") - F.col("_before")
+    return ranked(candidates, [*groups, "percentile"], value, "_c").where((place >= 0) & (place < F.col("_c"))).select(
         *groups, "percentile", F.col(value).alias("threshold")
     )
 

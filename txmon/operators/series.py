@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from txmon import config
+
 
-def daily_series(quotes: DataFrame, key: str, day: str, value: str) -> DataFrame:
-    """One row per ``key`` and calendar day from the key's first to its last quote.
+def daily_series(quotes: DataFrame, key: str, day: str, value: str, fill_to: str | dt.date | None = None) -> DataFrame:
+    """One row per ``key`` and calendar day from the key's first to its last quote, or on to ``fill_to``.
 
     Same-day quotes are averaged; a day without a quote takes the latest earlier day's value. Each quoted day
     is expanded over the days up to the next quoted day, so the fill needs one ordered pass per key and no join
@@ -15,7 +19,8 @@ def daily_series(quotes: DataFrame, key: str, day: str, value: str) -> DataFrame
     """
     daily = quotes.groupBy(key, day).agg(F.avg(value).alias(value))
     nxt = F.lead(day).over(Window.partitionBy(key).orderBy(day))
-    spans = daily.withColumn("_until", F.coalesce(F.date_sub(nxt, 1), F.col(day)))
+    last = F.greatest(F.col(day), F.lit(None if fill_to is None else config.as_date(fill_to)).cast("date"))
+    spans = daily.withColumn("_until", F.coalesce(F.date_sub(nxt, 1), last))
     return spans.select(key, F.explode(F.sequence(F.col(day), F.col("_until"))).alias(day), value)
 
 
