@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from txmon.llm.tables import steps, table, texts_of, with_columns
+from txmon.llm.tables import frugal, steps, table, texts_of, with_columns
 
 #: The pattern that cuts a text into pieces, as the rank files' notes give it.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -34,7 +34,7 @@ _VISIBLE[[*range(9, 14), *range(28, 33)]] = False
 #: Words and pieces that a Python worker remembers at most, and pairs of tokens.
 REMEMBERED, PAIRS = 150_000, 250_000
 #: Bytes of text whose unknown pieces are encoded together.
-STEP = 4 << 20
+STEP = 2 << 20
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -280,7 +280,7 @@ def decoded(tokens: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             texts = pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(ends[first]), raw])
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], names=[*kept, "decoded"])
 
-    return source.mapInArrow(run, StructType([*source.schema, StructField("decoded", BinaryType())]))
+    return source.mapInArrow(frugal(run), StructType([*source.schema, StructField("decoded", BinaryType())]))
 
 
 def default_ranks() -> str:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txmon.llm.rolling import LOWER, Rolling, mixed, words
-from txmon.llm.tables import stored, steps, table, texts_of, with_columns
+from txmon.llm.tables import frugal, steps, stored, table, texts_of, with_columns
 
 SHINGLE = 5
 #: 25 bands of 5 minima: documents of similarity 0.85 share no band once in two million cases, of 0.8 once in 20,000.
@@ -161,9 +161,9 @@ def links(docs: DataFrame, sketched: DataFrame, percent: int) -> DataFrame:
 
     texts = docs.select("doc_id", F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"))
     return (texts.join(asked, "doc_id").select("doc_id", "text", "tasks")
-            .mapInArrow(dealt, "key long, part int, doc_id long, shingles binary, minima binary")
+            .mapInArrow(frugal(dealt), "key long, part int, doc_id long, shingles binary, minima binary")
             .repartition("key", "part").sortWithinPartitions("key", "part", "doc_id")
-            .mapInArrow(linked, "u long, v long").distinct())
+            .mapInArrow(frugal(linked), "u long, v long").distinct())
 
 
 def _pairs(found: list[tuple[int, int]]) -> pa.RecordBatch:

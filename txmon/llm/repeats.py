@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from txmon.llm.rolling import Rolling
-from txmon.llm.tables import stored, steps, table, texts_of
+from txmon.llm.tables import frugal, steps, stored, table, texts_of
 
 #: Bytes of the strings looked for, and of the k-grams whose hashes trigger phrases.
 LENGTH, GRAM = 100, 24
@@ -93,7 +93,7 @@ def parse(docs: DataFrame) -> DataFrame:
                     [pa.array(c) for c in (trigger, whole, ids[a + text], marks[a + text], first.astype(np.int32), size.astype(np.int32))],
                     names=["trigger", "phrase", "doc", "mark", "first", "size"])
 
-    return docs.mapInArrow(run, "trigger long, phrase long, doc long, mark long, first int, size int")
+    return docs.mapInArrow(frugal(run), "trigger long, phrase long, doc long, mark long, first int, size int")
 
 
 def cut_out(docs: DataFrame, open_phrases: DataFrame) -> DataFrame:
@@ -128,7 +128,7 @@ def cut_out(docs: DataFrame, open_phrases: DataFrame) -> DataFrame:
                          pa.array(first), held], names=["trigger", "low", "doc", "mark", "first", "bytes"])
 
     return (docs.join(open_phrases, ["doc", "mark"]).select("doc", "mark", "text", "parts")
-            .mapInArrow(run, "trigger long, low long, doc long, mark long, first int, bytes binary"))
+            .mapInArrow(frugal(run), "trigger long, low long, doc long, mark long, first int, bytes binary"))
 
 
 def starts_in(size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -202,7 +202,7 @@ def shared_strings(dictionary: DataFrame) -> DataFrame:
             yield emit(held)
 
     return (dictionary.repartition("trigger").sortWithinPartitions("trigger", "low", "doc", "first", "mark")
-            .mapInArrow(run, "doc long, mark long, first int, size int"))
+            .mapInArrow(frugal(run), "doc long, mark long, first int, size int"))
 
 
 def without_repeats(docs: DataFrame, keep: list[str] | None = None, text: bool = True) -> DataFrame:
@@ -260,7 +260,7 @@ def _removed(rows: DataFrame, kept: list[str], text: bool) -> DataFrame:
                        *([("text", "string")] if text else [])):
         schema = schema.add(name, kind)
     names = schema.names
-    return source.mapInArrow(run, schema)
+    return source.mapInArrow(frugal(run), schema)
 
 
 def _cut(batch: pa.RecordBatch, n: int, text: bool) -> Iterator[list[pa.Array]]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -31,6 +32,23 @@ def fold(id_column: str, parts: int) -> Column:
     return F.crc32(F.coalesce(F.col(id_column).cast("string"), F.lit("")).cast("binary")) % parts
 
 
+def frugal(run: Callable) -> Callable:
+    """``run`` for ``mapInArrow``, after which the worker returns the memory it has freed to the system.
+
+    Workers serve one stage after another, and would otherwise keep what the greediest of them needed.
+    """
+    def wrapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        try:
+            yield from run(batches)
+        finally:
+            pa.default_memory_pool().release_unused()
+            trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+            if trim:
+                trim(0)
+
+    return wrapped
+
+
 def with_columns(df: DataFrame, fields: str, compute: Callable, keep: list[str] | None = None,
                  done: Callable | None = None) -> DataFrame:
     """Append columns computed from ``text`` by ``compute``, batch by batch, in place of columns of the same name.
@@ -55,7 +73,7 @@ def with_columns(df: DataFrame, fields: str, compute: Callable, keep: list[str]
         if done:
             done()
 
-    return source.mapInArrow(run, schema)
+    return source.mapInArrow(frugal(run), schema)
 
 
 def texts_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from txmon.llm.labelled import SAMPLE, sample
 from txmon.llm.rolling import LOWER, Rolling, words
-from txmon.llm.tables import fold, steps, stored, table, texts_of, with_columns
+from txmon.llm.tables import fold, frugal, steps, stored, table, texts_of, with_columns
 
 #: Hashed terms, those that the machine keeps, and the length of their vectors.
 TERMS, KEPT, RANK = 1 << 18, 4096, 4
@@ -123,7 +123,7 @@ def _terms_by_label(rows: DataFrame) -> DataFrame:
         yield pa.RecordBatch.from_arrays([pa.array(x) for x in (np.where(some < TERMS, some, -1), *total[:, some])],
                                          names=["term", "texts", "hits"])
 
-    return rows.mapInArrow(run, "term long, texts long, hits long").groupBy("term").agg(F.sum("texts"), F.sum("hits"))
+    return rows.mapInArrow(frugal(run), "term long, texts long, hits long").groupBy("term").agg(F.sum("texts"), F.sum("hits"))
 
 
 def fitted(labelled: DataFrame, label: str) -> Machine:
@@ -165,8 +165,8 @@ def fitted(labelled: DataFrame, label: str) -> Machine:
             [pa.array([machine.bias]), *(pa.array([x.tobytes()], pa.binary()) for x in (machine.weights, machine.vectors))],
             names=["bias", "weights", "vectors"])
 
-    model = (rows.mapInArrow(chosen, "label int, places binary").orderBy(F.xxhash64("places"), "label").coalesce(1)
-             .mapInArrow(fit, "bias double, weights binary, vectors binary").first())
+    model = (rows.mapInArrow(frugal(chosen), "label int, places binary").orderBy(F.xxhash64("places"), "label").coalesce(1)
+             .mapInArrow(frugal(fit), "bias double, weights binary, vectors binary").collect()[0])
     machine.bias, machine.weights = model.bias, np.frombuffer(model.weights)
     machine.vectors = np.frombuffer(model.vectors).reshape(-1, RANK)
     return machine
