@@ -68,7 +68,7 @@ def test_bpe_appends_to_known_prefixes():
 
 
 def test_sharding_moves_rows_only_to_the_new_shard(spark, docs):
-    rows = sharding.sharded(docs.select("doc_id", "text").unionByName(docs.select("doc_id", "text")), 3).collect()
+    rows = sharding.sharded(docs.select("doc_id", "text").unionByName(docs.select("doc_id", "text")), sharding.shard_tree(3), sharding.shard_tree(4)).collect()
     for shard in range(3):
         slots = sorted(r.slot for r in rows if r.shard == shard)
         assert slots == list(range(len(slots)))
@@ -80,6 +80,16 @@ def test_sharding_moves_rows_only_to_the_new_shard(spark, docs):
             assert set(many[str(n)][many[str(n)] != many[str(n - 1)]]) == {n - 1}
 
 
+def test_weights_decide_shares_and_move_rows_only_where_they_change(spark):
+    before = {0: {0: {0: 1.0, 1: 3.0}, 1: {2: 2.0}}, 1: {2: {3: 2.0}, 3: {4: 0.0}}}
+    after = {0: before[0], 1: {2: {3: 2.0}, 3: {4: 4.0}}}
+    places = [sharding.place_of(F.col("id"), tree) for tree in (before, after)]
+    rows = spark.range(40_000).select(*[p[c].alias(f"{c}{i}") for i, p in enumerate(places) for c in ("region", "rack", "shard")]).toPandas()
+    assert (rows.shard0.value_counts(normalize=True).reindex([0, 1, 2, 3]) * 8).tolist() == pytest.approx([1, 3, 2, 2], abs=0.1)
+    assert set(rows.shard1[rows.shard0 != rows.shard1]) == {4} and (rows.shard1 == 4).mean() == pytest.approx(1 / 3, abs=0.02)
+    assert {tuple(x) for x in rows[["region1", "rack1", "shard1"]].values.tolist()} == {(0, 0, 0), (0, 0, 1), (0, 1, 2), (1, 2, 3), (1, 3, 4)}
+
+
 def test_decontamination_equals_brute_force(spark, docs, texts):
     words = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     long = texts[12][1].split()
@@ -215,6 +225,25 @@ def test_archives_give_back_every_page(spark, tmp_path):
                    5: ("response", None, b"\n", digest("\n"))}
 
 
+def test_revisits_name_their_response(spark, tmp_path):
+    pages = spark.createDataFrame([(1, "http://a/", "x"), (2, "http://b/", "x")], "page_id long, url string, html string")
+    warc.write_archives(pages, str(tmp_path / "w"))
+    text = "\n".join(r.value for r in spark.read.text(str(tmp_path / "w")).collect())
+    (own,) = set(re.findall(r"WARC-Type: response\s+WARC-Record-ID: (\S+)", text))
+    revisit = text[text.index("WARC-Type: revisit"):].split("WARC/1.1")[0]
+    assert f"WARC-Refers-To: {own}" in revisit and "WARC-Refers-To-Target-URI: http://a/" in revisit and f"WARC-Profile: {warc.PROFILE}" in revisit
+    assert "HTTP/1.1 200 OK" in text and warc.read_archives(spark, str(tmp_path / "w")).count() == 2
+
+
+def test_search_skips_blocks_of_distant_vectors(spark):
+    draw = np.random.default_rng(4)
+    rows = [(i, [float(x) for x in np.eye(8)[i // 256] + draw.normal(0, 0.02, 8)]) for i in range(2048)]
+    held, skipped = vectors.quantised(spark.createDataFrame(rows, "vec_id long, embedding array<double>")), spark.sparkContext.accumulator(0)
+    got = vectors.top_k(held.where("vec_id % 256 = 0"), held, 5, skipped).collect()
+    assert len(got) == 40 and all(r.query_id // 256 == r.vec_id // 256 for r in got)
+    assert skipped.value >= 40  # of 64 pairs
+
+
 def test_chat_examples_read_back(spark):
     # made-up turns that imitate the template's markers
     said = [(1, 0, "user", "### user: a </turn>\n\\"), (1, 1, "assistant", "b\\</turn> \\\\###"), (1, 2, "user", None), (1, 3, "assistant", "c"),

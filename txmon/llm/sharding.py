@@ -1,8 +1,11 @@
-"""Deal documents into shards by descending a weighted hash tree of nested regions."""
+"""Deal documents into shards by weighted hash draws over regions, racks and shards.
 
-from __future__ import annotations
+Each shard draws a waiting time for a key, in proportion to its weight, and the shortest wins. The wait of a rack or region is
+the shortest in it, which is a draw in proportion to its total weight, so the key goes down the tree to the winning region,
+rack and shard. A changed weight or a new shard changes its own draws alone: keys only move into or out of that subtree.
+"""
 
-from collections.abc import Sequence
+from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,70 +13,61 @@ from pyspark.sql import Window
 
 from txmon.llm.tables import stored, table
 
-#: Shard numbers and subtrees of them.
-Tree = Sequence["int | Tree"]
-
+#: Weights of shards, by region, rack and shard number.
+Tree = dict[int, dict[int, dict[int, float]]]
 
-def shard_tree(shards: int, rack: int = 4) -> list:
-    """A rack of shards, within a region of twice its size, within one of twice that, and so on.
 
-    A shard is added beside the subtrees that are there, or, once a region is full, beside that region. No subtree ever
-    changes, so the new shard takes rows from all others and no row moves between the shards that were there.
-    """
-    tree: list = []
+def shard_tree(shards: int, rack: int = 4, region: int = 2) -> Tree:
+    """Shards of equal weight, ``rack`` of them in a rack and ``region`` racks in a region."""
+    tree: Tree = {}
     for shard in range(shards):
-        full = shard >= rack and shard % rack == 0 and (shard // rack).bit_count() == 1
-        tree = [tree, shard] if full else [*tree, shard]
+        own = shard // rack
+        tree.setdefault(own // region, {}).setdefault(own, {})[shard] = 1.0
     return tree
 
 
-def _draw(key: Column, node: str, weight: int) -> Column:
-    """The longest of exponential waits with these rates wins: a child is drawn in proportion to its weight."""
-    uniform = (F.shiftrightunsigned(F.xxhash64(key, F.lit(node)), 11) + F.lit(1)) / F.lit(float(2**53 + 1))
-    return F.log(uniform) / F.lit(float(weight))
-
+def _wait(key: Column, shard: int, weight: float) -> Column:
+    uniform = (F.shiftrightunsigned(F.xxhash64(key, F.lit(shard)), 11) + F.lit(1)) / F.lit(float(2**53 + 1))
+    return -F.log(uniform) / F.lit(float(weight))
 
-def _descend(key: Column, node) -> Column:
-    if isinstance(node, int):
-        return F.lit(node)
-    if len(node) == 1:
-        return _descend(key, node[0])
-    best = F.greatest(*[_draw(key, _name(child), _weight(child)) for child in node])
-    choice = None
-    for child in node:
-        wins, below = _draw(key, _name(child), _weight(child)) == best, _descend(key, child)
-        choice = F.when(wins, below) if choice is None else choice.when(wins, below)
-    return choice
 
+def _shortest(draws: list[Column]) -> Column:
+    return F.least(*draws) if len(draws) > 1 else draws[0]
 
-def _weight(node) -> int:
-    return 1 if isinstance(node, int) else sum(map(_weight, node))
 
+def place_of(key: Column, tree: Tree) -> Column:
+    """The region, rack and shard of a key, with its wait. Key, weights and shard numbers alone decide; NULL counts as one more key.
 
-def _name(node) -> str:
-    """A subtree is named for the shards in it, wherever it stands, so adding shards beside or above it renames none."""
-    return str(node) if isinstance(node, int) else f"({' '.join(map(_name, node))})"
+    A shard of weight 0 gets no keys.
+    """
+    key = F.coalesce(key.cast("string"), F.lit(""))
+    regions = []
+    for region, racks in tree.items():
+        drawn = [_shortest([F.struct(_wait(key, shard, weight).alias("wait"), F.lit(region).alias("region"), F.lit(rack).alias("rack"),
+                                     F.lit(shard).alias("shard")) for shard, weight in shards.items() if weight > 0])
+                 for rack, shards in racks.items() if any(weight > 0 for weight in shards.values())]
+        regions += [_shortest(drawn)] if drawn else []
+    return _shortest(regions)
 
 
 def shard_of(key: Column, tree: Tree) -> Column:
-    """The shard of a key; the key and the tree alone decide. A NULL key counts as one more key."""
-    return _descend(F.coalesce(key.cast("string"), F.lit("")), tree).cast("int")
+    return place_of(key, tree)["shard"]
 
 
-def sharded(docs: DataFrame, shards: int = 16, key: str = "doc_id") -> DataFrame:
-    """Every row of ``docs`` with its shard, its slot in the shard, and its shard if there were one more.
+def sharded(docs: DataFrame, tree: Tree, grown: Tree, key: str = "doc_id") -> DataFrame:
+    """Every row of ``docs`` with its shard in ``tree``, its slot in the shard, and its shard in the tree as it will be next.
 
     Adds ``size`` (UTF-8 bytes of the text plus 1; a NULL text has none), ``text_crc32``, ``law``, ``shard``,
-    ``slot`` (from 0 without gaps) and ``grown_shard``; same-named columns are replaced. Equal keys, NULL
+    ``slot`` (from 0 without gaps), ``grown_shard``, ``region`` and ``rack``; same-named columns are replaced. Equal keys, NULL
     included, share a shard; repeated rows get a slot each. Slots are numbered within the rows of each input task
     and offset by the counts of the tasks before it, so no task sees a whole shard.
     """
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     dealt = stored(docs.select(
         F.col(key), (F.octet_length(text) + F.lit(1)).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
-        F.lit("key").alias("law"), shard_of(F.col(key), shard_tree(shards)).alias("shard"),
-        shard_of(F.col(key), shard_tree(shards + 1)).alias("grown_shard"),
-        F.spark_partition_id().alias("__task")), "shards")
+        F.lit("key").alias("law"), place_of(F.col(key), tree).alias("__at"),
+        shard_of(F.col(key), grown).alias("grown_shard"),
+        F.spark_partition_id().alias("__task")).select("*", "__at.region", "__at.rack", "__at.shard").drop("__at"), "shards")
     before = (dealt.groupBy("shard", "__task").count()
               .withColumn("__before", F.sum("count").over(
                   Window.partitionBy("shard").orderBy("__task").rowsBetween(Window.unboundedPreceding, -1)))
@@ -81,9 +75,9 @@ def sharded(docs: DataFrame, shards: int = 16, key: str = "doc_id") -> DataFrame
     place = F.row_number().over(Window.partitionBy("shard", "__task").orderBy(key, "text_crc32", "size"))
     return (dealt.withColumn("__place", place).join(before, ["shard", "__task"])
             .select(key, "size", "text_crc32", "law", "shard", (F.col("__before") + F.col("__place") - 1).alias("slot"),
-                    "grown_shard"))
+                    "grown_shard", "region", "rack"))
 
 
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents dealt into 16 shards."""
-    return sharded(table(spark, folder, "documents"))
+    """All documents dealt into 16 shards of equal weight, and where they would go with one more."""
+    return sharded(table(spark, folder, "documents"), shard_tree(16), shard_tree(17))

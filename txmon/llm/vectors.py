@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
@@ -57,8 +58,11 @@ def _widened(matrix: np.ndarray, width: int) -> np.ndarray:
     return np.pad(matrix, ((0, 0), (0, width - matrix.shape[1]))) if matrix.shape[1] < width else matrix
 
 
-def search(queries: tuple[bytes, bytes], blocks: list[tuple[bytes, bytes]], k: int) -> tuple[np.ndarray, ...]:
-    """Query ids, vector ids and scores of the ``k`` best rows of ``blocks`` for each query of a bundle."""
+def search(queries: tuple[bytes, bytes], blocks: list[tuple[bytes, bytes]], k: int) -> tuple[tuple[np.ndarray, ...], int]:
+    """Query ids, vector ids and scores of the ``k`` best rows of ``blocks`` for each query of a bundle.
+
+    Also returns how often a query could skip a block.
+    """
     ids, q = np.frombuffer(queries[0], np.int64), _matrix(queries[1], queries[0])
     index = [(np.frombuffer(i, np.int64), _matrix(m, i)) for i, m in blocks]
     width = max([q.shape[1], *(m.shape[1] for _, m in index)])
@@ -66,10 +70,12 @@ def search(queries: tuple[bytes, bytes], blocks: list[tuple[bytes, bytes]], k: i
     bounds = np.stack([np.maximum(q, 0) @ m.max(0) + np.minimum(q, 0) @ m.min(0) for _, m in index])
     best = np.full((len(ids), k), -np.inf)
     who = np.full((len(ids), k), np.iinfo(np.int64).max)
+    scored = 0
     for turn in np.argsort(-bounds, axis=0, kind="stable"):
         open_ = bounds[turn, np.arange(len(ids))] >= best[:, -1]
         if not open_.any():
             break
+        scored += int(open_.sum())
         for b in set(turn[open_].tolist()):
             mine = np.flatnonzero(open_ & (turn == b))
             other, forward = index[b]
@@ -80,21 +86,22 @@ def search(queries: tuple[bytes, bytes], blocks: list[tuple[bytes, bytes]], k: i
             keep = np.lexsort((w, -s))[:, :k]
             best[mine], who[mine] = np.take_along_axis(s, keep, 1), np.take_along_axis(w, keep, 1)
     rows, places = np.nonzero(best > -np.inf)
-    return ids[rows], who[rows, places], best[rows, places].astype(np.int64)
+    return (ids[rows], who[rows, places], best[rows, places].astype(np.int64)), bounds.size - scored
 
 
-def top_k(queries: DataFrame, rows: DataFrame, k: int = 5) -> DataFrame:
+def top_k(queries: DataFrame, rows: DataFrame, k: int = 5, skipped: Accumulator | None = None) -> DataFrame:
     """The ``k`` highest inner products of each query with the other rows; ties go to the smaller vec_id.
 
     Both sides have vec_id and an integral-valued ``vector``; shorter vectors count as padded with zeros. A row with the
     query's own id is no candidate; repeated rows of another id each count, and a repeated query is answered once.
     Each range of blocks meets every bundle of queries, one at a time, and returns ``k`` rows per query; no pairs of
-    rows are formed outside a block.
+    rows are formed outside a block. ``skipped`` counts the pairs of query and block that bounds ruled out: many where
+    neighbouring ids have similar vectors, none where vectors are spread at random.
     """
     rows = stored(rows, "vectors")
     ranges = max(1, -(-rows.count() // RANGE))
     blocks = stored(_packed(rows.withColumn("__spread", F.rand(1)).repartitionByRange(ranges, "vec_id", "__spread")
-                            .select("vec_id", "vector"), BLOCK, "vectors")
+                            .sortWithinPartitions("vec_id").select("vec_id", "vector"), BLOCK, "vectors")
                     .withColumn("range", F.spark_partition_id()), "blocks")
     last = blocks.agg(F.max("range")).first()[0]
     asked = (_packed(queries.dropDuplicates(["vec_id"]).select("vec_id", "vector"), BUNDLE, "vectors")
@@ -111,7 +118,9 @@ def top_k(queries: DataFrame, rows: DataFrame, k: int = 5) -> DataFrame:
                 if not asks:
                     index.append((ids, vectors))
                 elif index:
-                    columns = search((ids, vectors), index, k)
+                    columns, left_out = search((ids, vectors), index, k)
+                    if skipped is not None:
+                        skipped.add(left_out)
                     yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns],
                                                      names=["query_id", "vec_id", "score"])
 

@@ -7,19 +7,22 @@ its group and the other records revisit it. Archives are gzip text files written
 from __future__ import annotations
 
 import base64
+import datetime as dt
 import hashlib
 import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txmon.llm.tables import table
+from txmon.llm.tables import stored, table
 from txmon.sources.store import run_folder
 
 #: Records in one archive file at most.
 RECORDS_PER_FILE = 50_000
+#: What the standard calls a revisit whose payload has the same digest.
+PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HEADER = re.compile(rb"([^:\r\n]+): ?(.*)\r\n")
 _FIELDS = [("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()), ("payload_digest", pa.string()),
            ("refers_to", pa.int64()), ("payload", pa.binary())]
@@ -41,42 +44,58 @@ def with_digests(pages: DataFrame) -> DataFrame:
     return source.mapInArrow(run, "page_id long, url string, html string, payload_digest string")
 
 
-def resolved(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
-    """Each page with ``refers_to``: the page that holds its payload, or NULL if it holds the payload itself.
+def revisits(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
+    """Pages of :func:`with_digests` whose payload another page holds, with that page's id and URL in ``original``.
 
     Of pages with equal payloads of at least ``least_bytes`` bytes the smallest page_id holds it. Repeated rows of
-    that id hold it each; rows without a page_id hold theirs too. Only digests are grouped, combined before the
-    shuffle, so one very common payload reaches it as a row per task.
+    that id hold it each; rows without a page_id hold theirs too. Only headers are shuffled by digest, never payloads.
     """
-    rows = with_digests(pages)
-    first = (rows.where(F.octet_length("html") >= least_bytes).groupBy("payload_digest")
-             .agg(F.min("page_id").alias("__first"), F.count("*").alias("__copies")).where("__copies > 1")
-             .drop("__copies"))
-    return (rows.join(first, "payload_digest", "left")
-            .withColumn("refers_to", F.when(F.col("page_id") != F.col("__first"), F.col("__first"))).drop("__first"))
+    heads = pages.where((F.octet_length("html") >= least_bytes) & F.col("page_id").isNotNull()).select("page_id", "url", "payload_digest")
+    first = (heads.groupBy("payload_digest").agg(F.min(F.struct("page_id", "url")).alias("original"), F.count("*").alias("copies"))
+             .where("copies > 1").drop("copies"))
+    return heads.join(first, "payload_digest").where(F.col("page_id") != F.col("original.page_id"))
+
+
+def _record_id(page: str, digest: str) -> Column:
+    """A record's id, the same in the record and in those that refer to it."""
+    code = F.md5(F.concat_ws(" ", F.col(page).cast("string"), F.col(digest)).cast("binary"))
+    return F.concat(F.lit("<urn:uuid:"), F.regexp_replace(code, "^(.{8})(.{4}).(.{3}).(.{3})(.{12})$", "$1-$2-3$3-8$4-$5"), F.lit(">"))
+
+
+def _one_line(url: str) -> Column:
+    return F.replace(F.replace(F.col(url), F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
+
+
+def _records_of(rows: DataFrame, kind: str, more: list[Column], block: Column) -> DataFrame:
+    headers = [F.lit("WARC/1.1"), F.lit(f"WARC-Type: {kind}"), F.concat(F.lit("WARC-Record-ID: "), _record_id("page_id", "payload_digest")),
+               F.concat(F.lit("WARC-Target-URI: "), _one_line("url")),
+               F.concat(F.lit("WARC-Payload-Digest: sha1:"), F.col("payload_digest")),
+               F.concat(F.lit("X-Page: "), F.coalesce(F.col("page_id").cast("string"), F.lit("none"))), *more,
+               F.lit("Content-Type: application/http; msgtype=response"),
+               F.concat(F.lit("Content-Length: "), F.octet_length(block).cast("string"))]
+    # the writer ends each value with a line feed, the last byte of a record's closing line ends
+    return rows.select(F.concat(F.concat_ws("\r\n", *headers), F.lit("\r\n\r\n"), block, F.lit("\r\n\r")).alias("value"))
 
 
 def write_archives(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
     """Write one record per page into gzip archives under ``path``: a response, or a revisit without its payload.
 
-    Line ends inside a URL are percent-encoded, since a header is one line.
+    A revisit names the response's record, URL and date. Line ends inside a URL are percent-encoded, since a header is one
+    line. An empty table gives no records.
     """
-    kind = F.when(F.col("refers_to").isNull(), F.lit("response")).otherwise(F.lit("revisit"))
-    payload = F.when(F.col("refers_to").isNull(), F.col("html")).otherwise(F.lit(""))
-    url = F.replace(F.replace(F.col("url"), F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
-    page = F.coalesce(F.col("page_id").cast("string"), F.lit("none"))
-    headers = [F.lit("WARC/1.1"), F.concat(F.lit("WARC-Type: "), kind),
-               F.concat(F.lit("WARC-Record-ID: <urn:uuid:"), F.uuid(), F.lit(">")),
-               F.concat(F.lit("WARC-Date: "), F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
-               F.concat(F.lit("WARC-Target-URI: "), url),
-               F.concat(F.lit("WARC-Payload-Digest: sha1:"), F.col("payload_digest")),
-               F.concat(F.lit("X-Page: "), page),
-               F.concat(F.lit("X-Refers-To-Page: "), F.coalesce(F.col("refers_to").cast("string"), F.lit("none"))),
-               F.concat(F.lit("Content-Length: "), F.octet_length(payload).cast("string"))]
-    # the writer ends each value with a line feed, the last byte of a record's closing line ends
-    record = F.concat(F.concat_ws("\r\n", *headers), F.lit("\r\n\r\n"), payload, F.lit("\r\n\r"))
-    (resolved(pages, least_bytes).select(record.alias("value")).write
-     .options(compression="gzip", lineSep="\n", maxRecordsPerFile=RECORDS_PER_FILE).text(path))
+    rows, date = with_digests(pages), f"{dt.datetime.now(dt.timezone.utc):%Y-%m-%dT%H:%M:%SZ}"
+    again = stored(revisits(rows, least_bytes), "revisits")
+    payload = F.col("html")
+    http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
+                    F.octet_length(payload).cast("string"), F.lit("\r\n\r\n"))
+    dated = F.lit(f"WARC-Date: {date}")
+    responses = _records_of(rows.join(again, ["page_id", "payload_digest"], "left_anti"), "response", [dated], F.concat(http, payload))
+    original = again.select("*", F.col("original.page_id").alias("first"), F.col("original.url").alias("first_url"))
+    copies = _records_of(original, "revisit", [
+        dated, F.lit(f"WARC-Profile: {PROFILE}"), F.concat(F.lit("WARC-Refers-To: "), _record_id("first", "payload_digest")),
+        F.concat(F.lit("WARC-Refers-To-Target-URI: "), _one_line("first_url")), F.lit(f"WARC-Refers-To-Date: {date}"),
+        F.concat(F.lit("X-Refers-To-Page: "), F.col("first").cast("string"))], F.lit(""))
+    (responses.unionByName(copies).write.options(compression="gzip", lineSep="\n", maxRecordsPerFile=RECORDS_PER_FILE).text(path))
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
@@ -102,10 +121,10 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                     body.append(line)
                     left -= len(line)
                     if left == 0:
-                        payload = b"".join(body)[:-4]
+                        payload = b"".join(body)[:-4].partition(b"\r\n\r\n")[2]  # without the HTTP header
                         rows.append((_number(fields[b"x-page"]), fields[b"warc-target-uri"].decode(),
                                      fields[b"warc-type"].decode(), fields[b"warc-payload-digest"][5:].decode(),
-                                     _number(fields[b"x-refers-to-page"]), payload))
+                                     _number(fields.get(b"x-refers-to-page", b"none")), payload))
                         held, head, left = held + len(payload), b"", -1
                         if held > 1 << 23:
                             yield _records(rows)
