@@ -24,7 +24,7 @@ from txmon.llm.tables import frugal, steps, stored, table, texts_of
 #: Bytes of the strings looked for, and of the k-grams whose hashes trigger phrases.
 LENGTH, GRAM = 100, 24
 #: A text is parsed in pieces of so many string starts, and a suffix array covers about so many.
-PIECE, SUFFIXES = 1 << 20, 400_000
+PIECE, SUFFIXES = 1 << 20, 100_000
 #: Bytes of dictionary phrases that are compared together; a trigger whose phrases have more is a large one.
 HELD = 2 << 20
 _PLACE = (1 << 24) - 1
@@ -107,7 +107,7 @@ def cut_out(docs: DataFrame, open_phrases: DataFrame) -> DataFrame:
             parts = batch.column(3)
             every = np.repeat(np.arange(len(parts)), np.diff(parts.offsets.to_numpy()))
             *numbers, large = (x.to_numpy(zero_copy_only=False) for x in parts.flatten().flatten())
-            for strings, limit in ((False, 100_000), (True, 5_000)):
+            for strings, limit in ((False, 20_000), (True, 5_000)):
                 chosen = np.flatnonzero(large == strings)
                 for a in range(0, len(chosen), limit):
                     own = chosen[a:a + limit]
