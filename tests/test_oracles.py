@@ -5,7 +5,7 @@ import math
 import duckdb
 import pytest
 
-from txmon.plans import calibration, detection, ledger, reports, segmentation
+from txmon.plans import calibration, detection, ledger, reports, segmentation, tuning
 from txmon.plans.oracles import oracle_queries
 
 TABLES = ["fund_txns", "txn_amendments", "unit_holders", "holder_extra_info", "fund_profiles",
@@ -36,6 +36,7 @@ JOBS = {
     "thresholds_avg": calibration.thresholds_avg_job,
     "thresholds_peak": calibration.thresholds_peak_job,
     "threshold_matrix": calibration.threshold_matrix_job,
+    "threshold_influence": tuning.threshold_influence_job,
     "alerts_avg": detection.alerts_avg_job,
     "alerts_peak": detection.alerts_peak_job,
     "combined_alerts": detection.combined_alerts_job,

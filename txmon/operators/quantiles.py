@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txmon import config
+from txmon.operators.asof import as_of
 
 
 def _target_rank(n: Column, q: Column) -> Column:
@@ -96,6 +97,47 @@ def lower_quantiles(
     )
 
 
+def quantiles_without(
+    points: DataFrame, groups: list[str], member: str, value: str, percentiles: tuple[float, ...] = config.PERCENTILES
+) -> DataFrame:
+    """Each group's lower quantiles with and without the values of each of its members.
+
+    Output: ``groups``, ``member``, ``percentile``, ``own_points`` (the member's values), ``threshold`` and
+    ``threshold_without``, which is NULL where no other member has values. The group is not ranked again for every member:
+    a member's value lies before position ``k`` of the others' values if at most ``k`` of those are smaller. The number of
+    such values, added to ``k``, is the position in the whole group, where the value is looked up. So the work grows with
+    the number of values, and large groups and members are spread over tasks.
+    """
+    own = points.groupBy(*groups, member, value).agg(F.count(F.lit(1)).alias("_own")).checkpoint(eager=True)
+    every = own.groupBy(*groups, value).agg(F.sum("_own").alias("_all"))
+    placed = ranked(every, groups, value, "_all").checkpoint(eager=True)
+    totals = placed.groupBy(*groups).agg(F.sum("_all").alias("_n"))
+    sizes = own.groupBy(*groups, member).agg(F.sum("_own").alias("own_points")).join(totals, groups)
+
+    smaller = placed.select(*groups, value, F.col("_before").alias("_smaller"))
+    others = F.col("_smaller") - F.col("_before")
+    rest = F.col("_n") - F.col("own_points")
+    targets = [_target_rank(rest, F.lit(q)) for q in percentiles]
+    passed = (
+        ranked(own, [*groups, member], value, "_own").join(smaller, [*groups, value]).join(sizes, [*groups, member])
+        .groupBy(*groups, member, "own_points", "_n")
+        .agg(*[F.sum(F.when(others <= k, F.col("_own")).otherwise(0)).alias(f"_passed{i}") for i, k in enumerate(targets)])
+    )
+    asked = passed.select(*groups, member, "own_points", F.inline(F.array(*[
+        F.struct(F.lit(q).alias("percentile"), F.when(rest > 0, k + F.col(f"_passed{i}")).alias("_position"))
+        for i, (q, k) in enumerate(zip(percentiles, targets))])))
+    without = as_of(asked, placed.select(*groups, F.col("_before").alias("_position"), F.col(value).alias("threshold_without")),
+                    groups, "_position")
+
+    whole = totals.select(*groups, F.inline(F.array(*[
+        F.struct(F.lit(q).alias("percentile"), _target_rank(F.col("_n"), F.lit(q)).alias("_k")) for q in percentiles])))
+    place = F.col("_k") - F.col("_before")
+    thresholds = placed.join(whole, groups).where((place >= 0) & (place < F.col("_all"))).select(
+        *groups, "percentile", F.col(value).alias("threshold"))
+    return without.join(thresholds, [*groups, "percentile"]).select(
+        *groups, member, "percentile", "own_points", "threshold", "threshold_without")
+
+
 def approx_lower_quantiles(
     points: DataFrame,
     groups: list[str],

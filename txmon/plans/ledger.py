@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from txmon import config
 from txmon.functions.rules import amount_usd, effective_units, holder_class, no_nan
+from txmon.operators.asof import quote_as_of
 from txmon.operators.series import daily_series
 from txmon.operators.versioned import latest_rows
 from txmon.sources.tables import Registry
@@ -179,11 +180,16 @@ def identity_rates(spark: SparkSession, end: DateLike, days: int = config.IDENTI
     )
 
 
+def usd_rate_quotes(fx: DataFrame, end: DateLike, identity_days: int = config.IDENTITY_RATE_DAYS) -> DataFrame:
+    """Quoted USD rates together with the reporting currency's rates of 1."""
+    return fx_usd_quotes(fx, end).unionByName(identity_rates(fx.sparkSession, end, identity_days))
+
+
 def daily_fx_series(
     fx: DataFrame, end: DateLike = config.DETECTION_PERIOD.end, identity_days: int = config.IDENTITY_RATE_DAYS
 ) -> DataFrame:
     """Daily USD rate per currency; the identity quotes are averaged with any real USD quote of the day."""
-    quotes = fx_usd_quotes(fx, end).unionByName(identity_rates(fx.sparkSession, end, identity_days))
+    quotes = usd_rate_quotes(fx, end, identity_days)
     return daily_series(quotes.withColumnRenamed("effective_date", "day"), "currency", "day", "buy_rate").select(
         "currency", "day", F.col("buy_rate").alias("rate")
     )
@@ -196,7 +202,7 @@ def rate_known_days(
 
     A gap is filled only once the next quote is there, so that is the day of the first quote on or after ``day``.
     """
-    quotes = fx_usd_quotes(fx, end).unionByName(identity_rates(fx.sparkSession, end, identity_days))
+    quotes = usd_rate_quotes(fx, end, identity_days)
     days = quotes.select("currency", F.col("effective_date").alias("known_on")).distinct()
     previous = F.lag("known_on").over(Window.partitionBy("currency").orderBy("known_on"))
     first = F.coalesce(F.date_add(previous, 1), F.col("known_on"))
@@ -326,38 +332,39 @@ def _transfers_2017(reg: Registry) -> DataFrame:
     return e.where(F.col("txn_type") == F.lit(config.TRANSFER_TYPE))
 
 
-def nav_lookup_job(spark: SparkSession, folder: str) -> DataFrame:
+def nav_in_force(trades: DataFrame, nav: DataFrame, end: DateLike, fill_to: DateLike | None = None) -> DataFrame:
+    """Adds ``nav``, the price of ``fund_id`` on ``trade_date``; after a fund's last quote NULL, unless ``fill_to`` is later."""
+    quotes = nav_positive_quotes(nav, end).withColumnRenamed("effective_date", "trade_date")
+    return quote_as_of(trades, quotes, "fund_id", "trade_date", "nav", fill_to)
+
+
+def rate_in_force(trades: DataFrame, fx: DataFrame, currency: str, end: DateLike, fill_to: DateLike | None = None) -> DataFrame:
+    """Adds ``rate``, the USD rate on ``trade_date`` of the currency in column ``currency``; ``fill_to`` as for prices."""
+    quotes = usd_rate_quotes(fx, end).select(
+        F.col("currency").alias(currency), F.col("effective_date").alias("trade_date"), F.col("buy_rate").alias("rate"))
+    return quote_as_of(trades, quotes, currency, "trade_date", "rate", fill_to)
+
+
+def nav_lookup_job(spark: SparkSession, folder: str, fill_to: DateLike | None = None) -> DataFrame:
     """Fund price in force on each 2017 transfer's allotment date."""
     reg = Registry(spark, folder)
-    nav = daily_nav_series(reg.nav_prices, config.SEGMENTATION_PERIOD.end).withColumnRenamed("day", "trade_date")
-    return _transfers_2017(reg).join(nav, ["fund_id", "trade_date"], "left").select(
-        "txn_no", "fund_id", "trade_date", "nav"
-    )
+    trades = _transfers_2017(reg).select("txn_no", "fund_id", "trade_date")
+    return nav_in_force(trades, reg.nav_prices, config.SEGMENTATION_PERIOD.end, fill_to)
 
 
-def txn_fx_lookup_job(spark: SparkSession, folder: str) -> DataFrame:
+def txn_fx_lookup_job(spark: SparkSession, folder: str, fill_to: DateLike | None = None) -> DataFrame:
     """USD rate of each eligible transaction's own currency on its allotment date."""
     reg = Registry(spark, folder)
-    fx = daily_fx_series(reg.fx_rates).select(
-        F.col("currency").alias("txn_currency"), F.col("day").alias("trade_date"), "rate"
-    )
-    return eligible_transactions(reg.fund_txns).join(fx, ["txn_currency", "trade_date"], "left").select(
-        "txn_no", "txn_currency", "trade_date", "rate"
-    )
+    trades = eligible_transactions(reg.fund_txns).select("txn_no", "txn_currency", "trade_date")
+    return rate_in_force(trades, reg.fx_rates, "txn_currency", config.DETECTION_PERIOD.end, fill_to)
 
 
-def fund_fx_lookup_job(spark: SparkSession, folder: str) -> DataFrame:
+def fund_fx_lookup_job(spark: SparkSession, folder: str, fill_to: DateLike | None = None) -> DataFrame:
     """USD rate of each 2017 transfer's fund base currency on its allotment date."""
     reg = Registry(spark, folder)
-    fx = daily_fx_series(reg.fx_rates, config.SEGMENTATION_PERIOD.end).select(
-        F.col("currency").alias("base_currency"), F.col("day").alias("trade_date"), "rate"
-    )
-    return (
-        _transfers_2017(reg)
-        .join(current_fund_currency(reg.fund_profiles), "fund_id", "left")
-        .join(fx, ["base_currency", "trade_date"], "left")
-        .select("txn_no", "fund_id", "base_currency", "trade_date", "rate")
-    )
+    trades = _transfers_2017(reg).join(current_fund_currency(reg.fund_profiles), "fund_id", "left").select(
+        "txn_no", "fund_id", "base_currency", "trade_date")
+    return rate_in_force(trades, reg.fx_rates, "base_currency", config.SEGMENTATION_PERIOD.end, fill_to)
 
 
 def usd_ledger_build_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

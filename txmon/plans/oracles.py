@@ -262,6 +262,25 @@ CALIBRATION_POINTS_PEAK_SQL = _points("peak")
 THRESHOLDS_AVG_SQL = _thresholds("avg")
 THRESHOLDS_PEAK_SQL = _thresholds("peak")
 THRESHOLD_MATRIX_SQL = _MATRIX
+THRESHOLD_INFLUENCE_SQL = f"""
+WITH points AS (
+  SELECT 'avg' AS metric, qualitative_segment, quantitative_segment, holder_id, increase_avg AS ratio FROM ({_points('avg')})
+  UNION ALL
+  SELECT 'peak', qualitative_segment, quantitative_segment, holder_id, increase_peak FROM ({_points('peak')})),
+pairs AS (SELECT metric, qualitative_segment, quantitative_segment, list_sort(list(ratio)) AS ratios FROM points GROUP BY ALL),
+holders AS (SELECT metric, qualitative_segment, quantitative_segment, holder_id, count(*) AS own_points FROM points GROUP BY ALL),
+others AS (
+  SELECT h.metric, h.qualitative_segment, h.quantitative_segment, h.holder_id, list_sort(list(p.ratio)) AS ratios
+  FROM holders h JOIN points p ON h.metric = p.metric AND h.qualitative_segment = p.qualitative_segment
+    AND h.quantitative_segment = p.quantitative_segment AND h.holder_id <> p.holder_id
+  GROUP BY ALL)
+SELECT metric, qualitative_segment, quantitative_segment, percentile, holder_id, own_points, threshold, threshold_without,
+  threshold_without / threshold AS shift
+FROM (SELECT h.*, percentile, p.ratios[CAST(floor((len(p.ratios) - 1) * percentile) AS BIGINT) + 1] AS threshold,
+        o.ratios[CAST(floor((len(o.ratios) - 1) * percentile) AS BIGINT) + 1] AS threshold_without
+      FROM holders h JOIN pairs p USING (metric, qualitative_segment, quantitative_segment)
+      LEFT JOIN others o USING (metric, qualitative_segment, quantitative_segment, holder_id)
+      CROSS JOIN (SELECT unnest([0.5::DOUBLE, 0.75::DOUBLE, 0.95::DOUBLE]) AS percentile))"""
 ALERTS_AVG_SQL = _alerts("avg")
 ALERTS_PEAK_SQL = _alerts("peak")
 COMBINED_ALERTS_SQL = f"""
@@ -303,6 +322,7 @@ def oracle_queries() -> dict[str, str]:
         "thresholds_avg": THRESHOLDS_AVG_SQL,
         "thresholds_peak": THRESHOLDS_PEAK_SQL,
         "threshold_matrix": THRESHOLD_MATRIX_SQL,
+        "threshold_influence": THRESHOLD_INFLUENCE_SQL,
         "alerts_avg": ALERTS_AVG_SQL,
         "alerts_peak": ALERTS_PEAK_SQL,
         "combined_alerts": COMBINED_ALERTS_SQL,

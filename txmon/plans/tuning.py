@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from txmon import config
 from txmon.functions.rules import rounded
-from txmon.operators.quantiles import lower_quantiles
+from txmon.operators.quantiles import lower_quantiles, quantiles_without
 from txmon.plans.calibration import (
-    CALIBRATION_KEYS, METRICS, SEGMENT_PAIR, behaviour_comparison, calibration_ledger, long_points,
+    CALIBRATION_KEYS, METRICS, SEGMENT_PAIR, behaviour_comparison, calibration_comparison, calibration_ledger, long_points,
     segmented_calibration_ledger,
 )
 from txmon.plans.detection import DETECTION_KEYS, comparison_and_matrix
@@ -81,6 +81,15 @@ def yearly_thresholds(reg: Registry, segments: DataFrame, years: list[int]) -> D
     return lower_quantiles(points.checkpoint(eager=True), ["metric", *SEGMENT_PAIR, "year"], "increase")
 
 
+def threshold_influence(points: DataFrame) -> DataFrame:
+    """Each segment pair's thresholds beside those that would hold without one of its holders, for every holder with points.
+
+    ``shift`` is their quotient: far from 1 where a single investor sets the threshold, NULL where no other has points.
+    """
+    return quantiles_without(points, ["metric", *SEGMENT_PAIR], "holder_id", "increase").withColumn(
+        "shift", F.col("threshold_without") / F.col("threshold"))
+
+
 def percentile_alert_volumes(comparison: DataFrame, matrix: DataFrame) -> DataFrame:
     """Holder-fund pairs and holders that each risk list would flag at each calibrated percentile.
 
@@ -137,3 +146,8 @@ def threshold_drift_job(spark: SparkSession, folder: str, first: int = 2015, las
 def percentile_alert_volumes_job(spark: SparkSession, folder: str) -> DataFrame:
     """What each risk list would flag at each percentile in the detection period, to tune the lists."""
     return percentile_alert_volumes(*comparison_and_matrix(spark, folder))
+
+
+def threshold_influence_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each holder's own trading moves the thresholds of its segment pair."""
+    return threshold_influence(long_points(calibration_comparison(Registry(spark, folder))))
