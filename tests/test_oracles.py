@@ -43,6 +43,22 @@ JOBS = {
     "eligibility_audit": reports.eligibility_audit_job,
     "exclusion_summary": reports.exclusion_summary_job,
     "feed_quality_report": reports.feed_quality_report_job,
+    "nav_lookup": ledger.nav_lookup_job,
+    "txn_fx_lookup": ledger.txn_fx_lookup_job,
+    "fund_fx_lookup": ledger.fund_fx_lookup_job,
+    "dimension_enrich": ledger.dimension_enrich_job,
+    "segmented_ledger": calibration.segmented_ledger_job,
+    "segment_migration": segmentation.segment_migration_job,
+    "range_aggregate": reports.range_aggregate_job,
+    "threshold_support": calibration.threshold_support_job,
+    "risk_tier_thresholds": calibration.risk_tier_thresholds_job,
+    "unmonitored_holders": reports.unmonitored_holders_job,
+    "ledger_fanout_report": reports.ledger_fanout_report_job,
+    "unpriced_transactions": reports.unpriced_transactions_job,
+    "late_arrival_impact": reports.late_arrival_impact_job,
+    "new_activity_alerts": detection.new_activity_alerts_job,
+    "alert_summary": detection.alert_summary_job,
+    "alert_first_last_dates": detection.alert_first_last_dates_job,
 }
 
 
@@ -82,7 +98,8 @@ def test_matches_reference_sql(spark, sf001, name):
 
 
 ODD_ROW_QUERIES = ["eligible_transactions", "holder_profiles", "fund_rules", "daily_fx_series", "usd_ledger_build",
-                   "holder_segmentation", "eligibility_audit", "feed_quality_report"]
+                   "holder_segmentation", "eligibility_audit", "feed_quality_report", "nav_lookup", "txn_fx_lookup", "fund_fx_lookup",
+                   "dimension_enrich", "unmonitored_holders", "ledger_fanout_report", "late_arrival_impact"]
 
 
 @pytest.mark.parametrize("name", ODD_ROW_QUERIES)

@@ -106,25 +106,35 @@ LEFT JOIN ({_daily_fx(end)}) ft ON ft.currency = x.txn_currency AND ft.day = x.t
 LEFT JOIN ({_daily_fx(end)}) ff ON ff.currency = c.base_currency AND ff.day = x.trade_date"""
 
 
-_ACTIVITY = f"""
+def _activity(start: str, end: str) -> str:
+    return f"""
 SELECT qualitative_segment, holder_id, total_amount, trade_count, trade_days,
   total_amount / trade_days AS avg_daily_amount, CAST(trade_count AS DOUBLE) / trade_days AS avg_daily_count
 FROM (SELECT qualitative_segment, holder_id,
         CAST(COALESCE(sum(CAST(amount_usd AS DECIMAL(38,6))), 0) AS DOUBLE) AS total_amount,
         count(*) AS trade_count, count(DISTINCT trade_date) AS trade_days
-      FROM ({_ledger('CLSTR', '2017-01-01', '2017-12-31')})
+      FROM ({_ledger('CLSTR', start, end)})
       WHERE qualitative_segment IS NOT NULL AND holder_id IS NOT NULL
       GROUP BY qualitative_segment, holder_id)"""
 
-_PEER_MEANS = f"""
+
+def _peer_means(activity: str) -> str:
+    return f"""
 SELECT qualitative_segment, avg(avg_daily_amount) AS mean_daily_amount, avg(avg_daily_count) AS mean_daily_count
-FROM ({_ACTIVITY}) GROUP BY qualitative_segment"""
+FROM ({activity}) GROUP BY qualitative_segment"""
 
-_SEGMENTS = f"""
+
+def _segments(activity: str) -> str:
+    return f"""
 SELECT a.holder_id,
   (CASE WHEN a.avg_daily_amount >= m.mean_daily_amount THEN 'High Value' ELSE 'Low Value' END) || ' ' ||
   (CASE WHEN a.avg_daily_count >= m.mean_daily_count THEN 'High Volume' ELSE 'Low Volume' END) AS quantitative_segment
-FROM ({_ACTIVITY}) a JOIN ({_PEER_MEANS}) m ON a.qualitative_segment = m.qualitative_segment"""
+FROM ({activity}) a JOIN ({_peer_means(activity)}) m ON a.qualitative_segment = m.qualitative_segment"""
+
+
+_ACTIVITY = _activity("2017-01-01", "2017-12-31")
+_PEER_MEANS = _peer_means(_ACTIVITY)
+_SEGMENTS = _segments(_ACTIVITY)
 
 
 def _ratio(n: str, d: str, default: float) -> str:
@@ -295,6 +305,86 @@ SELECT CAST(load_ts AS DATE) AS load_day, count(*) AS rows, count(DISTINCT txn_n
 FROM fund_txns GROUP BY 1"""
 
 
+# ------------------------------------------------------------------------------------- lookups and reports
+
+_DEFAULT_ELIGIBLE = _eligible("CIB", "2016-02-01", "2017-01-31")
+_DEFAULT_LEDGER = _ledger("CIB", "2016-02-01", "2017-01-31")
+_TRANSFERS = f"SELECT * FROM ({_eligible('CLSTR', '2017-01-01', '2017-12-31')}) WHERE txn_type = '05'"
+
+NAV_LOOKUP_SQL = f"""
+SELECT x.txn_no, x.fund_id, x.trade_date, n.nav
+FROM ({_TRANSFERS}) x LEFT JOIN ({_daily_nav('2017-12-31')}) n ON n.fund_id = x.fund_id AND n.day = x.trade_date"""
+TXN_FX_LOOKUP_SQL = f"""
+SELECT x.txn_no, x.txn_currency, x.trade_date, r.rate
+FROM ({_DEFAULT_ELIGIBLE}) x LEFT JOIN ({_daily_fx('2017-01-31')}) r ON r.currency = x.txn_currency AND r.day = x.trade_date"""
+FUND_FX_LOOKUP_SQL = f"""
+SELECT x.txn_no, x.fund_id, c.base_currency, x.trade_date, r.rate
+FROM ({_TRANSFERS}) x LEFT JOIN ({_CURRENCY}) c ON c.fund_id = x.fund_id
+LEFT JOIN ({_daily_fx('2017-12-31')}) r ON r.currency = c.base_currency AND r.day = x.trade_date"""
+DIMENSION_ENRICH_SQL = f"""
+SELECT x.txn_no, x.holder_id, x.fund_id, x.txn_type, p.qualitative_segment, p.risk_rating, c.base_currency,
+  r.price_frequency, r.min_amount, r.min_units
+FROM ({_DEFAULT_ELIGIBLE}) x LEFT JOIN ({_PROFILES}) p ON p.holder_id = x.holder_id
+LEFT JOIN ({_CURRENCY}) c ON c.fund_id = x.fund_id
+LEFT JOIN ({_RULES}) r ON r.fund_id = x.fund_id AND r.txn_type = x.txn_type"""
+SEGMENTED_LEDGER_SQL = f"""
+SELECT txn_no, holder_id, fund_id, trade_date, txn_type, qualitative_segment, risk_rating, amount_usd, quantitative_segment
+FROM ({_SEGMENTED_CIB})"""
+SEGMENT_MIGRATION_SQL = f"""
+SELECT COALESCE(a.holder_id, b.holder_id) AS holder_id, a.quantitative_segment AS segment_2016, b.quantitative_segment AS segment_2017
+FROM ({_segments(_activity('2016-01-01', '2016-12-31'))}) a FULL OUTER JOIN ({_SEGMENTS}) b ON a.holder_id = b.holder_id"""
+RANGE_AGGREGATE_SQL = f"""
+SELECT {', '.join(_DET_KEYS)}, avg(amount_usd) AS avg_amount, max(amount_usd) AS max_amount, count(*) AS rows
+FROM ({_SEGMENTED_DETECTION}) WHERE trade_date BETWEEN DATE '2017-01-01' AND DATE '2017-01-31'
+  AND {' AND '.join(f'{c} IS NOT NULL' for c in _DET_KEYS)}
+GROUP BY {', '.join(_DET_KEYS)}"""
+THRESHOLD_SUPPORT_SQL = " UNION ALL ".join(f"""
+SELECT '{m}' AS metric, qualitative_segment, quantitative_segment, count(*) AS points, count(DISTINCT holder_id) AS holders,
+  min(increase_{m}) AS min_ratio, max(increase_{m}) AS max_ratio
+FROM ({_points(m)}) GROUP BY ALL""" for m in ("avg", "peak"))
+RISK_TIER_THRESHOLDS_SQL = " UNION ALL ".join(f"""
+SELECT qualitative_segment, quantitative_segment, '{rating}' AS risk_rating, avg_{p} AS avg_threshold, peak_{p} AS peak_threshold
+FROM ({_MATRIX})""" for rating, p in (("Watch List", "p50"), ("Standard List", "p75"), ("White List", "p95")))
+UNMONITORED_HOLDERS_SQL = f"""
+SELECT DISTINCT holder_id, risk_rating, reason
+FROM (SELECT l.holder_id, l.risk_rating,
+        CASE WHEN l.qualitative_segment IS NULL THEN 'no_profile'
+             WHEN s.holder_id IS NULL THEN 'no_segment'
+             WHEN l.risk_rating IS NULL OR l.risk_rating NOT IN ('Watch List', 'Standard List', 'White List') THEN 'unlisted_rating'
+             WHEN COALESCE(t.avg_threshold, t.peak_threshold) IS NULL THEN 'no_threshold' END AS reason
+      FROM ({_DEFAULT_LEDGER}) l LEFT JOIN ({_SEGMENTS}) s ON s.holder_id = l.holder_id
+      LEFT JOIN ({RISK_TIER_THRESHOLDS_SQL}) t ON t.qualitative_segment = l.qualitative_segment
+        AND t.quantitative_segment = s.quantitative_segment AND t.risk_rating = l.risk_rating)
+WHERE holder_id IS NOT NULL AND reason IS NOT NULL"""
+LEDGER_FANOUT_REPORT_SQL = f"""
+SELECT l.txn_no, l.ledger_rows, COALESCE(p.n, 1) AS profile_rows, COALESCE(c.n, 1) AS currency_rows, COALESCE(r.n, 1) AS rule_rows
+FROM (SELECT txn_no, holder_id, fund_id, txn_type, count(*) AS ledger_rows FROM ({_DEFAULT_LEDGER}) GROUP BY ALL HAVING count(*) > 1) l
+LEFT JOIN (SELECT holder_id, count(*) AS n FROM ({_PROFILES}) GROUP BY 1) p ON p.holder_id = l.holder_id
+LEFT JOIN (SELECT fund_id, count(*) AS n FROM ({_CURRENCY}) GROUP BY 1) c ON c.fund_id = l.fund_id
+LEFT JOIN (SELECT fund_id, txn_type, count(*) AS n FROM ({_RULES}) GROUP BY 1, 2) r ON r.fund_id = l.fund_id AND r.txn_type = l.txn_type"""
+UNPRICED_TRANSACTIONS_SQL = f"""
+SELECT l.txn_no, l.fund_id, l.trade_date, l.txn_type, CASE WHEN x.settlement_amount IS NULL THEN 'no_amount' ELSE 'no_rate' END AS reason
+FROM ({_DEFAULT_LEDGER}) l JOIN ({_DEFAULT_ELIGIBLE}) x ON x.txn_no = l.txn_no WHERE l.amount_usd IS NULL"""
+LATE_ARRIVAL_IMPACT_SQL = f"""
+SELECT x.txn_no, c.as_of
+FROM ({_DEFAULT_ELIGIBLE}) x
+JOIN (SELECT txn_no, CAST(min(load_ts) AS DATE) AS loaded FROM fund_txns GROUP BY 1) f ON f.txn_no = x.txn_no
+JOIN (SELECT CAST(DATE '2017-01-31' - CAST(i AS INTEGER) AS DATE) AS as_of FROM range(32) t(i)) c
+  ON c.as_of < f.loaded AND x.trade_date <= c.as_of
+    AND x.trade_date > CAST(CAST(c.as_of - INTERVAL 1 MONTH AS DATE) - INTERVAL 12 MONTH AS DATE)"""
+NEW_ACTIVITY_ALERTS_SQL = f"SELECT * FROM ({COMBINED_ALERTS_SQL}) WHERE increase = 1000000"
+ALERT_SUMMARY_SQL = f"""
+SELECT metric, qualitative_segment, quantitative_segment, risk_rating, count(*) AS alerts, count(DISTINCT holder_id) AS holders,
+  count(*) FILTER (WHERE increase <> 1000000) AS with_history
+FROM ({COMBINED_ALERTS_SQL}) GROUP BY ALL"""
+ALERT_FIRST_LAST_DATES_SQL = " UNION ALL ".join(f"""
+SELECT '{m}' AS metric, a.*, min(c.as_of) AS first_as_of, max(c.as_of) AS last_as_of
+FROM ({_alerts(m)}) a JOIN ({_DET_COMPARISON}) c
+  ON {' AND '.join(f'c.{k} = a.{k}' for k in _DET_KEYS)} AND c.trigger_{m} = a.trigger_value
+    AND c.lookback_{m} IS NOT DISTINCT FROM a.lookback_value AND c.increase_{m} = a.increase
+GROUP BY ALL""" for m in ("avg", "peak"))
+
+
 def oracle_queries() -> dict[str, str]:
     """Reference SQL per query name."""
     return {
@@ -329,4 +419,20 @@ def oracle_queries() -> dict[str, str]:
         "eligibility_audit": ELIGIBILITY_AUDIT_SQL,
         "exclusion_summary": EXCLUSION_SUMMARY_SQL,
         "feed_quality_report": FEED_QUALITY_REPORT_SQL,
+        "nav_lookup": NAV_LOOKUP_SQL,
+        "txn_fx_lookup": TXN_FX_LOOKUP_SQL,
+        "fund_fx_lookup": FUND_FX_LOOKUP_SQL,
+        "dimension_enrich": DIMENSION_ENRICH_SQL,
+        "segmented_ledger": SEGMENTED_LEDGER_SQL,
+        "segment_migration": SEGMENT_MIGRATION_SQL,
+        "range_aggregate": RANGE_AGGREGATE_SQL,
+        "threshold_support": THRESHOLD_SUPPORT_SQL,
+        "risk_tier_thresholds": RISK_TIER_THRESHOLDS_SQL,
+        "unmonitored_holders": UNMONITORED_HOLDERS_SQL,
+        "ledger_fanout_report": LEDGER_FANOUT_REPORT_SQL,
+        "unpriced_transactions": UNPRICED_TRANSACTIONS_SQL,
+        "late_arrival_impact": LATE_ARRIVAL_IMPACT_SQL,
+        "new_activity_alerts": NEW_ACTIVITY_ALERTS_SQL,
+        "alert_summary": ALERT_SUMMARY_SQL,
+        "alert_first_last_dates": ALERT_FIRST_LAST_DATES_SQL,
     }
