@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from txmon.llm.rolling import Rolling
+from txmon.llm.rolling import Rolling, mixed
 from txmon.llm.tables import frugal, steps, stored, table, texts_of
 
 #: Bytes of the strings looked for, and of the k-grams whose hashes trigger phrases.
@@ -71,9 +71,33 @@ def _pieces(bounds: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
             yield a, b, int(bounds[a]), int(bounds[b])
 
 
+def occurrences(held: list[np.ndarray], new: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Which of some ``new`` phrases (phrase, doc, first, mark) stand at an earlier place too, here or among ``held`` ones.
+
+    Also gives the first places of the phrases that came more than once, to be held for the texts that follow.
+    """
+    every = [np.concatenate(x) for x in zip(held, new)]
+    order = np.argsort(every[0], kind="stable")
+    equal = np.zeros(len(order) + 1, bool)
+    equal[1:-1] = every[0][order[1:]] == every[0][order[:-1]]
+    order = order[equal[1:] | equal[:-1]]
+    order = order[np.lexsort([x[order] for x in every[::-1]])]
+    leads = np.ones(len(order), bool)
+    leads[1:] = every[0][order[1:]] != every[0][order[:-1]]
+    lead = order[np.maximum.accumulate(np.where(leads, np.arange(len(order)), 0))]
+    known = np.zeros(len(every[0]), bool)
+    known[order] = np.any([x[order] != x[lead] for x in every[1:]], 0)  # a repeated row isn't earlier than itself
+    return known[len(held[0]):], [x[order[leads]] for x in every]
+
+
 def parse(docs: DataFrame) -> DataFrame:
-    """All phrases of ``docs`` (doc, mark, text). Of equal texts in one batch only the first document's are given."""
+    """The phrases of ``docs`` (doc, mark, text). Of equal texts in one batch only the first document's are given.
+
+    Phrases that the same task has seen at an earlier place are ``known`` to repeat. Neighbouring ones come as one row,
+    which has a trigger of its own, so that a frequent phrase doesn't bring all its places into one task.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [np.zeros(0, np.int64)] * 4
         for batch in batches:
             order = batch.column(0).to_numpy().argsort(kind="stable")
             seen, own = set(), []
@@ -88,12 +112,23 @@ def parse(docs: DataFrame) -> DataFrame:
             for a, b, start, end in _pieces(bounds):
                 inner = np.clip(bounds[a:b + 1], start, end) - start
                 trigger, whole, text, first, size = phrases(data[start:end], inner)
+                if not len(first):
+                    continue
                 first = first + (start - bounds[a] if b == a + 1 else 0)
+                doc, mark = ids[a + text], marks[a + text]
+                known, held = occurrences(held, [whole, doc, first, mark])
+                joins = np.zeros(len(first), bool)
+                joins[1:] = known[1:] & known[:-1] & (text[1:] == text[:-1]) & (first[1:] == first[:-1] + size[:-1])
+                heads = np.flatnonzero(~joins)
+                size = np.add.reduceat(size, heads)
+                known, doc, mark, first = (x[heads] for x in (known, doc, mark, first))
+                alone = mixed(mixed((doc ^ mark).view(np.uint64)) + first.astype(np.uint64)).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c) for c in (trigger, whole, ids[a + text], marks[a + text], first.astype(np.int32), size.astype(np.int32))],
-                    names=["trigger", "phrase", "doc", "mark", "first", "size"])
+                    [pa.array(c) for c in (np.where(known, alone, trigger[heads]), whole[heads], doc, mark,
+                                           first.astype(np.int32), size.astype(np.int32), known)],
+                    names=["trigger", "phrase", "doc", "mark", "first", "size", "known"])
 
-    return docs.mapInArrow(frugal(run), "trigger long, phrase long, doc long, mark long, first int, size int")
+    return docs.mapInArrow(frugal(run), "trigger long, phrase long, doc long, mark long, first int, size int, known boolean")
 
 
 def cut_out(docs: DataFrame, open_phrases: DataFrame) -> DataFrame:
@@ -221,7 +256,7 @@ def without_repeats(docs: DataFrame, keep: list[str] | None = None, text: bool =
     trigger = Window.partitionBy("trigger")
     held = F.when(F.col("again"), 0).otherwise(F.col("size") + LENGTH - 1)
     judged = (parse(source).repartition("trigger")
-              .withColumn("again", F.min(place).over(Window.partitionBy("trigger", "phrase")) != place)
+              .withColumn("again", F.col("known") | (F.min(place).over(Window.partitionBy("trigger", "phrase")) != place))
               .withColumn("mixed", F.min("phrase").over(trigger) != F.max("phrase").over(trigger))
               .withColumn("large", F.sum(held).over(trigger) > HELD)
               .where("mixed or again"))
