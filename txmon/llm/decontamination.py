@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from txmon.llm.rolling import LOWER, Rolling, words
 from txmon.llm.tables import stored, steps, table, texts_of, with_columns
 
-#: Bytes of benchmark text that are searched for in one pass over the documents.
-BLOCK_BYTES = 16 << 20
+#: Bytes that the suffixes searched for in one pass over the documents may take in each task, and those for one word:
+#: a key of 13 word numbers, three numbers on its place and a hash.
+BLOCK_BYTES, WORD_BYTES = 128 << 20, 72
 #: Letters, digits and all bytes of non-ASCII characters make up words.
 IS_WORD = np.zeros(256, bool)
 IS_WORD[[*range(48, 58), *range(97, 123), *range(128, 256)]] = True
@@ -42,16 +43,20 @@ class Suffixes:
         order = np.sort(hashes)
         self.words = order[np.r_[True, order[1:] != order[:-1]]] if len(order) else order
         self.window, self.names = window, [name for name, _ in items]
-        numbers = np.concatenate([np.searchsorted(self.words, hashes) + 1, np.zeros(window, np.int64)])
-        where = [(i, at, min(window, b - a)) for i, (a, b) in enumerate(zip(first, first[1:])) if b > a
-                 for at in range(a, max(a, b - window) + 1)]
-        self.item, at, self.size = (np.array([w[k] for w in where], np.int64) for k in range(3))
-        self.place = at - first[self.item]
-        self.shortest = int(self.size.min()) if len(where) else 0
-        span = np.arange(window)
-        rows = np.where(span < self.size[:, None], numbers[at[:, None] + span] if len(where) else 0, 0)
+        numbers = np.zeros(len(hashes) + window, ">u4")
+        numbers[:len(hashes)] = np.searchsorted(self.words, hashes) + 1
+        count = np.diff(first)
+        n = np.where(count > 0, np.maximum(1, count - window + 1), 0)
+        self.item = np.repeat(np.arange(len(n), dtype=np.int32), n)
+        self.place = (np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)).astype(np.int32)
+        self.size = np.minimum(window, count[self.item]).astype(np.int32)
+        self.shortest = int(self.size.min()) if len(self.size) else 0
+        rows = np.lib.stride_tricks.sliding_window_view(numbers, window)[first[self.item] + self.place]
+        self.short = np.flatnonzero(self.size < window)
+        beyond = np.arange(window) >= self.size[self.short, None]
+        rows[self.short] = np.where(beyond, 0, rows[self.short])
         self.low = as_keys(rows)
-        self.high = as_keys(np.where(span < self.size[:, None], rows, 2**32 - 1))
+        self.high = as_keys(np.where(beyond, 2**32 - 1, rows[self.short]))  # of short items, which any words may follow
 
     def find(self, hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Places in a shard's words where suffixes occur, and which ones. No occurrence crosses a text's end."""
@@ -73,7 +78,8 @@ class Suffixes:
         keys = as_keys(np.where(span < room[starts, None], padded[starts[:, None] + span], 0))
         order = np.argsort(keys, kind="stable")
         array, keys = starts[order], keys[order]
-        low, high = np.searchsorted(keys, self.low), np.searchsorted(keys, self.high, side="right")
+        low, high = np.searchsorted(keys, self.low), np.searchsorted(keys, self.low, side="right")
+        high[self.short] = np.searchsorted(keys, self.high, side="right")
         which = np.repeat(np.arange(len(low)), high - low)
         within = np.arange(len(which)) - np.repeat(np.cumsum(high - low) - (high - low), high - low)
         return array[low[which] + within], which
@@ -101,15 +107,16 @@ def joined(place: np.ndarray, which: np.ndarray, found: Suffixes, text: np.ndarr
 
 
 def benchmark_blocks(benchmark: DataFrame, limit: int = BLOCK_BYTES) -> Iterator[list[tuple[str | None, str]]]:
-    """The items in lists of about ``limit`` bytes of text, read one partition at a time; longer ones stand alone."""
+    """The items in lists whose suffixes take about ``limit`` bytes, read one partition at a time; longer ones stand alone."""
     block, held = [], 0
-    for item, text in benchmark.select(F.col("item_id").cast("string"), "text").toLocalIterator():
-        if text:
-            block.append((item, text))
-            held += len(text.encode())
-            if held >= limit:
+    words_in = F.regexp_count("text", F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"))
+    for item, text, count in benchmark.select(F.col("item_id").cast("string"), "text", words_in).toLocalIterator():
+        if count:
+            if block and held + count * WORD_BYTES > limit:
                 yield block
                 block, held = [], 0
+            block.append((item, text))
+            held += count * WORD_BYTES
     yield block
 
 
