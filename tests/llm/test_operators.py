@@ -118,6 +118,15 @@ def test_decontamination_equals_brute_force(spark, docs, texts):
     assert len(nothing) == len(texts) and not any(r.contaminated for r in nothing)
 
 
+def test_benchmark_is_searched_in_blocks_of_bounded_size(spark, docs, texts):
+    held = [(i, prose(300 + i, 200)) for i in range(60)] + [(99, " ".join(texts[12][1].split()[40:60])), (98, "short one")]
+    benchmark = spark.createDataFrame(held, "item_id long, text string")
+    blocks = list(decontamination.benchmark_blocks(benchmark, 150_000))
+    assert len(blocks) > 3 and sorted(i for b in blocks for i, _ in b) == sorted(str(i) for i, _ in held)
+    for block in blocks:
+        assert sum(x.nbytes for x in vars(decontamination.Suffixes(block, 13)).values() if isinstance(x, np.ndarray)) <= 150_000
+
+
 def test_near_duplicates_equal_brute_force(spark, docs, texts):
     sets = {}
     for doc, text in texts:
@@ -134,6 +143,33 @@ def test_near_duplicates_equal_brute_force(spark, docs, texts):
     assert neardup.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_large_buckets_keep_every_link_without_comparing_all_blocks(spark, monkeypatch):
+    """Near copies of one text, a chain that leads away from it, and texts that share most of it but aren't linked."""
+    monkeypatch.setattr(neardup, "BLOCK", 8)
+    base, draw = prose(20, 300).split(), random.Random(5)
+
+    def changed(words, n):
+        words = list(words)
+        for at in draw.sample(range(0, 300, 6), n):
+            words[at] = f"w{draw.random()}"
+        return words
+
+    texts = [changed(base, 1) for _ in range(150)] + [changed(base, 12) for _ in range(30)]
+    for _ in range(12):
+        texts.append(changed(texts[-1] if len(texts) > 180 else base, 4))
+    sets = [{tuple(w[i:i + 5]) for i in range(296)} for w in texts]
+    parent = list(range(len(sets)))
+    linked = [(a, b) for a in parent for b in range(a) if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    for _ in sets:
+        for a, b in linked:
+            parent[a] = parent[b] = min(parent[a], parent[b])
+    compared, dealt = neardup.links, []
+    monkeypatch.setattr(neardup, "links", lambda docs, tasks, percent: dealt.append(tasks) or compared(docs, tasks, percent))
+    rows = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in neardup.near_duplicates(rows, 85).collect()} == dict(enumerate(parent))
+    assert 1 < len(set(parent)) and dealt[0].count() < 2 * neardup.BANDS * len(texts)
+
+
 def test_forest_connects_a_chain_whose_ends_differ():
     draw = np.random.default_rng(1)
     every = np.sort(draw.integers(0, 2**52, 400).astype(np.uint64))
@@ -193,6 +229,17 @@ def test_repeated_rows_lose_nothing(spark):
     assert sorted((r.doc_id or 0, r.text) for r in got) == [(0, ""), (1, text), (1, text)]
 
 
+def test_frequent_phrases_are_known_before_the_shuffle(spark):
+    header = prose(13, 60)
+    texts = [(i, f"{header} {prose(5000 + i, 30)}") for i in range(400)] + [(1000, "a" * 300_000), (1001, "a" * 5000 + "b")]
+    rows = spark.createDataFrame(texts, "doc_id long, text string").coalesce(1)
+    parsed = repeats.parse(rows.select(F.col("doc_id").alias("doc"), F.xxhash64("text").alias("mark"), F.col("text").cast("binary").alias("text")))
+    assert parsed.groupBy("trigger").count().agg(F.max("count")).first()[0] <= 400
+    assert parsed.where("doc >= 1000").count() < 200 and parsed.where("not known").groupBy("trigger", "phrase").count().where("count > 2").isEmpty()
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in repeats.without_repeats(rows.repartition(5)).collect()}
+    assert got == left_of(texts)
+
+
 def test_rows_without_id_keep_their_own_repeats(spark):
     # made-up texts with the same 32-bit hash, of which one repeats a document
     own, other = f"{prose(11, 60)} 4719", f"{prose(12, 60)} 73650"

@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txmon.llm.rolling import LOWER, Rolling, mixed, words
@@ -22,7 +22,7 @@ SHINGLE = 5
 BANDS, ROWS = 25, 5
 #: A signature this much below the threshold rules a pair out; that is five deviations of its estimate.
 SLACK = 0.17
-#: Members of a bucket that one task compares with as many others.
+#: Members of a bucket that one task compares with each other, or with as many others.
 BLOCK = 1024
 _RANDOM = np.random.default_rng(977)
 _FACTORS = _RANDOM.integers(0, 2**31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -113,21 +113,45 @@ def forest(ids: list[int], sets: list[np.ndarray], marks: np.ndarray, percent: i
     return found
 
 
-def links(docs: DataFrame, sketched: DataFrame, percent: int) -> DataFrame:
-    """Confirmed links (u, v) between documents of different shingle sets, enough to connect every component.
+def linked_components(docs: DataFrame, sketched: DataFrame, percent: int) -> DataFrame:
+    """node and component of every document with a link, among documents of different shingle sets.
 
-    A bucket of many members is compared block by block, in tasks of their own, and buckets with equal members once.
+    A bucket of many members is split into blocks, each compared in a task of its own together with the bucket's first
+    member. That joins a group of near copies across blocks. Only members that are still apart from most of their bucket
+    are then compared with its other blocks, so no link is missed and work doesn't grow with the square of the group.
     """
-    keys = sketched.select("doc_id", F.explode("bands").alias("key"))
-    buckets = (keys.groupBy("key").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("doc_id")).alias("members"))
-               .where("n > 1").groupBy("n", "members").agg(F.min("key").alias("key")))
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("doc_id", F.lit(1)), blocks).cast("int")
-    tasks = F.when(blocks == 1, F.array(F.lit(0))).otherwise(
-        F.transform(F.filter(F.sequence(F.lit(0), blocks - 1), lambda x: x != own),
-                    lambda x: F.least(x, own) * blocks + F.greatest(x, own)))
-    asked = (keys.join(buckets, "key").select("doc_id", "key", F.explode(tasks).alias("part"))
-             .groupBy("doc_id").agg(F.collect_list(F.struct("key", "part")).alias("tasks")))
+    keys = stored(sketched.select("doc_id", F.explode("bands").alias("key")), "bands")
+    buckets = (keys.groupBy("key").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("doc_id")).alias("members"), F.min("doc_id").alias("lead"))
+               .where("n > 1").groupBy("n", "members", "lead").agg(F.min("key").alias("key")))
+    blocks = F.ceil(F.col("n") / BLOCK)
+    own = F.when(F.col("doc_id") == F.col("lead"), F.sequence(F.lit(0).cast("long"), blocks - 1)).otherwise(F.array(_block(blocks)))
+    found = stored(links(docs, keys.join(buckets, "key").select("doc_id", "key", F.explode(own).alias("part")), percent), "links")
+    groups = components(found)
+    rest = stored(links(docs, _apart(keys.join(buckets.where(F.col("n") > BLOCK), "key"), groups), percent), "links")
+    return groups if rest.isEmpty() else components(found.unionByName(rest))
+
+
+def _block(blocks: Column) -> Column:
+    """A block from 0 to ``blocks`` - 1 for a member of a bucket, another one in each bucket."""
+    return F.pmod(F.xxhash64("doc_id", "key"), blocks)
+
+
+def _apart(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Tasks (doc_id, key, part) that compare all members of each bucket outside its largest group with every other member."""
+    members = (members.select("doc_id", "key").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+               .select("doc_id", "key", F.coalesce("component", "doc_id").alias("component")))
+    sizes = (members.groupBy("key", "component").agg(F.count("*").alias("n"))
+             .groupBy("key").agg(F.max(F.struct("n", "component")).alias("most"), F.sum("n").alias("n")).where("n > most.n"))
+    most, every = F.ceil(F.col("most.n") / BLOCK), F.ceil(F.col("most.n") / BLOCK) + F.ceil((F.col("n") - F.col("most.n")) / BLOCK)
+    own = F.when(F.col("component") == F.col("most.component"), _block(most)).otherwise(most + _block(every - most))
+    others = F.filter(F.sequence(F.lit(0).cast("long"), every - 1), lambda x: (x != own) & ((x >= most) | (own >= most)))
+    part = F.explode(F.transform(others, lambda x: F.least(x, own) * every + F.greatest(x, own)))
+    return members.join(sizes, "key").select("doc_id", "key", part.alias("part"))
+
+
+def links(docs: DataFrame, tasks: DataFrame, percent: int) -> DataFrame:
+    """Confirmed links (u, v) that connect what is similar among the documents of each task (doc_id, key, part)."""
+    asked = tasks.groupBy("doc_id").agg(F.collect_list(F.struct("key", "part")).alias("tasks"))
 
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -161,7 +185,7 @@ def links(docs: DataFrame, sketched: DataFrame, percent: int) -> DataFrame:
 
     texts = docs.select("doc_id", F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"))
     return (texts.join(asked, "doc_id").select("doc_id", "text", "tasks")
-            .mapInArrow(frugal(dealt), "key long, part int, doc_id long, shingles binary, minima binary")
+            .mapInArrow(frugal(dealt), "key long, part long, doc_id long, shingles binary, minima binary")
             .repartition("key", "part").sortWithinPartitions("key", "part", "doc_id")
             .mapInArrow(frugal(linked), "u long, v long").distinct())
 
@@ -205,7 +229,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     first = (sketched.where("n_shingles > 0 and doc_id is not null").groupBy(*equal)
              .agg(F.min("doc_id").alias("first"), F.first("bands").alias("bands")))
     single = first.select(F.col("first").alias("doc_id"), "bands")
-    found = components(links(docs, single, percent))
+    found = linked_components(docs, single, percent)
     classes = (first.select(*equal, "first").join(found.withColumnRenamed("node", "first"), "first", "left")
                .select(*equal, F.coalesce("component", "first").alias("component_id")))
     component = F.coalesce("component_id", "doc_id")
