@@ -120,14 +120,16 @@ def linked_components(docs: DataFrame, sketched: DataFrame, percent: int) -> Dat
     member. That joins a group of near copies across blocks. Only members that are still apart from most of their bucket
     are then compared with its other blocks, so no link is missed and work doesn't grow with the square of the group.
     """
-    keys = stored(sketched.select("doc_id", F.explode("bands").alias("key")), "bands")
-    buckets = (keys.groupBy("key").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("doc_id")).alias("members"), F.min("doc_id").alias("lead"))
-               .where("n > 1").groupBy("n", "members", "lead").agg(F.min("key").alias("key")))
+    keys = sketched.select("doc_id", F.explode("bands").alias("key"))
+    buckets = stored(keys.groupBy("key").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("doc_id")).alias("members"), F.min("doc_id").alias("lead"))
+                     .where("n > 1").groupBy("n", "members", "lead").agg(F.min("key").alias("key")), "buckets")
     blocks = F.ceil(F.col("n") / BLOCK)
     own = F.when(F.col("doc_id") == F.col("lead"), F.sequence(F.lit(0).cast("long"), blocks - 1)).otherwise(F.array(_block(blocks)))
     found = stored(links(docs, keys.join(buckets, "key").select("doc_id", "key", F.explode(own).alias("part")), percent), "links")
-    groups = components(found)
-    rest = stored(links(docs, _apart(keys.join(buckets.where(F.col("n") > BLOCK), "key"), groups), percent), "links")
+    groups, large = components(found), buckets.where(F.col("n") > BLOCK)
+    if large.isEmpty():
+        return groups
+    rest = stored(links(docs, _apart(keys.join(large, "key"), groups), percent), "links")
     return groups if rest.isEmpty() else components(found.unionByName(rest))
 
 
