@@ -129,7 +129,11 @@ def linked_components(docs: DataFrame, sketched: DataFrame, percent: int) -> Dat
     groups, large = components(found), buckets.where(F.col("n") > BLOCK)
     if large.isEmpty():
         return groups
-    rest = stored(links(docs, _apart(keys.join(large, "key"), groups), percent), "links")
+    rest = links(docs, _apart(keys.join(large, "key"), groups), percent)
+    for end in ("u", "v"):  # links between groups, as all others are known
+        rest = (rest.join(groups.select(F.col("node").alias(end), "component"), end, "left")
+                .withColumn(end, F.coalesce("component", end)).drop("component"))
+    rest = stored(rest.where("u <> v").select("u", "v").distinct(), "links")
     return groups if rest.isEmpty() else components(found.unionByName(rest))
 
 
