@@ -109,3 +109,20 @@ def test_backfill_resumes_with_the_same_alerts(spark, sf0001, tmp_path):
     monitoring.alert_backfill(spark, sf0001, str(tmp_path / "parts"), "2017-01-29", "2017-01-29")
     parts = monitoring.alert_backfill(spark, sf0001, str(tmp_path / "parts"), "2017-01-29", "2017-01-31")
     assert whole.count() > 0 and rows(parts) == rows(whole)
+
+
+def test_backfill_compares_all_days_together_as_each_day_saw_them(spark, sf0001, tmp_path, monkeypatch):
+    first, last, calls = D(2017, 1, 14), D(2017, 1, 16), []
+    compare = monitoring.detection_comparison
+    monkeypatch.setattr(monitoring, "detection_comparison", lambda *a, **k: calls.append(a) or compare(*a, **k))
+    monitoring.alert_backfill(spark, sf0001, str(tmp_path), first.isoformat(), last.isoformat())
+    assert len(calls) == 1
+    # The first trade has no rate until the third day.
+    row = {f.name: None for f in monitoring.REPLAY_SCHEMA} | {"holder_id": "h", "fund_id": "f", "qualitative_segment": "Individual", "risk_rating": "White List"}
+    trades = [(first, 5.0, last), (first, 1.0, first), (D(2016, 6, 1), 2.0, D(2016, 6, 1))]
+    replay = spark.createDataFrame([tuple((row | {"trade_date": d, "amount_usd": v, "known_on": known}).values()) for d, v, known in trades],
+                                   monitoring.REPLAY_SCHEMA)
+    segments = spark.createDataFrame([("h", "High Value High Volume")], "holder_id string, quantitative_segment string")
+    got = monitoring.replayed_comparison(replay, segments, first, last)
+    assert rows(got.select("as_of", "trigger_avg", "trigger_peak", "lookback_avg")) == [
+        (first, 1.0, 1.0, 2.0), (D(2017, 1, 15), 1.0, None, 2.0), (last, 3.0, None, 2.0)]

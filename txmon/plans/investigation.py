@@ -13,7 +13,8 @@ from txmon.functions.rules import increase_ratio, risk_threshold, rounded
 from txmon.operators.comparison import window_comparison
 from txmon.operators.intervals import merged_intervals, within
 from txmon.plans.calibration import METRICS, SEGMENT_PAIR
-from txmon.plans.detection import DETECTION_KEYS, DetectionInputs, detection_comparison, first_last_dates, raised_alerts
+from txmon.plans.detection import DETECTION_KEYS, DetectionInputs, detection_comparison, first_last_dates
+from txmon.plans.detection import all_raised as _all_raised
 from txmon.plans.ingest import apply_amendments, applicable_amendments
 from txmon.plans.ledger import LEDGER_COLUMNS, usd_ledger
 from txmon.plans.segmentation import attach_segments
@@ -29,11 +30,6 @@ EVIDENCE = schemas.struct_of(
 TOLERANCE = 0.00001
 
 
-def _all_raised(comparison: DataFrame, matrix: DataFrame) -> DataFrame:
-    parts = [raised_alerts(comparison, matrix, m).withColumn("metric", F.lit(m)) for m in METRICS]
-    return parts[0].unionByName(parts[1])
-
-
 # ---------------------------------------------------------------------------------------------- cases
 
 
@@ -55,7 +51,7 @@ def alert_cases_job(spark: SparkSession, folder: str, end="2017-12-31", days: in
     inputs = DetectionInputs(spark, folder, out or run_folder(spark, "cases")).write()
     last = config.as_date(end)
     ledger = usd_ledger(inputs.reg, config.CIB, lookback_start(last - dt.timedelta(days=days - 1)), last)
-    comparison = detection_comparison(ledger, inputs.segments(), last, days).checkpoint(eager=True)
+    comparison = detection_comparison(ledger, inputs.segments(), last, days)
     return alert_cases(_all_raised(comparison, inputs.matrix()))
 
 
@@ -83,10 +79,10 @@ def alert_evidence(segmented: DataFrame, raised: DataFrame) -> DataFrame:
 
 
 def _detection_run(spark: SparkSession, folder: str, base: str) -> tuple[DetectionInputs, DataFrame, DataFrame]:
-    """Segments and thresholds, the stored detection ledger with segments, and the stored comparison over it."""
+    """Segments and thresholds, the stored detection ledger with segments, and the comparison over it."""
     inputs = DetectionInputs(spark, folder, f"{base}/inputs").write()
     ledger = write_ledger(usd_ledger(inputs.reg), f"{base}/ledger")
-    comparison = detection_comparison(ledger, inputs.segments()).checkpoint(eager=True)
+    comparison = detection_comparison(ledger, inputs.segments())
     return inputs, attach_segments(ledger, inputs.segments()), comparison
 
 
