@@ -7,7 +7,7 @@ import hmac
 import pytest
 
 from txmon import config
-from txmon.plans import investigation, release, walk_forward
+from txmon.plans import investigation, monitoring, release, segmentation, walk_forward
 from txmon.plans.calibration import behaviour_comparison, long_points, threshold_matrix, thresholds
 from txmon.plans.detection import alerts, combined, detection_comparison
 from txmon.plans.ledger import eligible_transactions, usd_ledger
@@ -37,6 +37,26 @@ def test_each_month_equals_a_run_of_its_own_and_ignores_later_trades(spark, sf00
     assert march.where("trunc(raised_on, 'month') <> month").count() == 0
 
 
+def test_all_months_take_their_segments_from_one_ledger(spark, sf0001, tmp_path, monkeypatch):
+    class Stop(Exception):
+        pass
+
+    def stop(*_):
+        raise Stop
+
+    made = []
+    for plans in (monitoring, segmentation):
+        monkeypatch.setattr(plans, "usd_ledger", lambda *a, **k: made.append(a) or usd_ledger(*a, **k))
+    monkeypatch.setattr(walk_forward, "_compared", stop)
+    with pytest.raises(Stop):
+        walk_forward.walk_forward(spark, sf0001, str(tmp_path), (D(2017, 2, 1), D(2017, 6, 1), D(2017, 12, 1)))
+    assert len(made) == 1
+    segments = spark.read.parquet(f"{tmp_path}/segments")
+    year = config.year_ending("2017-05-31")
+    expected = segments_for(Registry(spark, sf0001), year.start, year.end)
+    assert rows(segments.where("month = '2017-06-01'").select(*expected.columns)) == rows(expected) and expected.count() > 0
+
+
 def test_cases_are_unbroken_stretches(spark):
     days = {"a": [(1, "avg", 2.0), (2, "avg", 3.0), (2, "peak", 9.0), (4, "peak", 5.0)], "b": [(2, "peak", 1e6)]}
     raised = spark.createDataFrame([(h, "f", m, D(2017, 1, d), v) for h, own in days.items() for d, m, v in own],
