@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from txmon import schemas
+from txmon.plans import ledger
 from txmon.plans.segmentation import holder_segmentation
 from txmon.sources.snapshots import read_ledger_month, replace_month
 from txmon.sources.store import read_if_written
 from txmon.sources.tables import Registry
+from txmon.streaming import jobs
 from txmon.streaming.jobs import ingest_stream
 
 
@@ -53,3 +55,19 @@ def test_only_a_missing_table_reads_as_empty(spark, tmp_path):
     (tmp_path / "broken" / "part-0.parquet").write_text("made-up bytes that are no Parquet file")
     with pytest.raises(Exception):
         read_if_written(spark, str(tmp_path / "broken"), schemas.LEDGER).count()
+
+
+def yearly_feed(spark, sf0001, folder):
+    """Two files: transactions allotted before the detection period, then some within it."""
+    txns = Registry(spark, sf0001).fund_txns
+    for years in ("< 2016", "= 2016"):
+        txns.where(f"year(date_alloted) {years}").coalesce(1).write.mode("append").parquet(folder)
+    return folder
+
+
+def test_activity_stream_makes_its_lookups_once(spark, sf0001, tmp_path, monkeypatch):
+    made, series = [], ledger.daily_nav_series
+    monkeypatch.setattr(ledger, "daily_nav_series", lambda *a, **k: made.append(a) or series(*a, **k))
+    feed = yearly_feed(spark, sf0001, str(tmp_path / "feed"))
+    jobs.holder_activity_stream(spark, feed, sf0001, str(tmp_path / "out"), str(tmp_path / "checkpoint"), 1)
+    assert len(made) == 1
