@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from txmon import schemas
 from txmon.plans import ledger
+from txmon.plans.detection import DetectionInputs
 from txmon.plans.segmentation import holder_segmentation
+from txmon.sources.files import write_headed
 from txmon.sources.snapshots import read_ledger_month, replace_month
 from txmon.sources.store import read_if_written
 from txmon.sources.tables import Registry
@@ -71,3 +73,16 @@ def test_activity_stream_makes_its_lookups_once(spark, sf0001, tmp_path, monkeyp
     feed = yearly_feed(spark, sf0001, str(tmp_path / "feed"))
     jobs.holder_activity_stream(spark, feed, sf0001, str(tmp_path / "out"), str(tmp_path / "checkpoint"), 1)
     assert len(made) == 1
+
+
+def test_alert_stream_judges_only_batches_of_the_detection_period(spark, sf0001, tmp_path, monkeypatch):
+    inputs = DetectionInputs(spark, sf0001, str(tmp_path / "inputs"))
+    write_headed(spark.createDataFrame([], schemas.SEGMENTS), inputs.segments_path)
+    for path in (inputs.avg_path, inputs.peak_path):
+        write_headed(spark.createDataFrame([], schemas.THRESHOLDS), path)
+    spark.range(1).write.parquet(inputs.mark_path)
+    judged, compare = [], jobs.detection_comparison
+    monkeypatch.setattr(jobs, "detection_comparison", lambda *a, **k: judged.append(a) or compare(*a, **k))
+    feed = yearly_feed(spark, sf0001, str(tmp_path / "feed"))
+    jobs.alert_stream(spark, feed, sf0001, inputs.base, str(tmp_path / "out"), str(tmp_path / "checkpoint"), 1)
+    assert len(judged) == 1
