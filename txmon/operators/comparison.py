@@ -23,7 +23,7 @@ def _mean(total: Column, n: Column) -> Column:
 
 def _with_running_values(partials: DataFrame, keys: list[str]) -> DataFrame:
     """Adds to each key's trading days the totals before and up to the day, the maxima from New Year's Day to the day
-    and from the day to the end of its year, and the next trading day."""
+    and from the day to the end of its year, the maximum before the day, and the first, previous and next trading day."""
     by_day = Window.partitionBy(*keys).orderBy("_year", "_day")
     in_year = Window.partitionBy(*keys, "_year")
     so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -34,6 +34,9 @@ def _with_running_values(partials: DataFrame, keys: list[str]) -> DataFrame:
             "*",
             F.struct(total.alias("total"), n.alias("n")).alias("_upto"),
             F.lead("_day").over(by_day).alias("_next"),
+            F.lag("_day").over(by_day).alias("_previous"),
+            F.min("_day").over(so_far).alias("_first"),
+            F.max("_peak").over(by_day.rowsBetween(Window.unboundedPreceding, -1)).alias("_peak_before"),
             F.max("_peak").over(in_year.orderBy("_day")).alias("_year_so_far"),
         )
         .withColumn("_year_left", F.max("_peak").over(in_year.orderBy(F.desc("_day"))))
@@ -45,18 +48,29 @@ def _with_running_values(partials: DataFrame, keys: list[str]) -> DataFrame:
 def _with_as_of_dates(days: DataFrame, start: Column, end: Column, idle: bool, only: Callable[[Column], Column]) -> DataFrame:
     """Each trading day once with a NULL ``as_of``, and once for every as-of date whose latest trading day it is.
 
-    Unless ``idle`` is set, only as-of dates whose trigger window holds that day are taken.
+    Unless ``idle`` is set, only as-of dates whose trigger window holds that day are taken. Where these windows hold no other
+    day and the lookback windows hold all earlier ones, the dates have the same values; they stay together in ``_alike``.
     """
     last = F.least(F.date_sub("_next", 1), end if idle else F.date_add("_day", _MAX_TRIGGER_DAYS))
     served = F.filter(
         F.sequence("_day", last),
         lambda d: (d >= start) & (d <= end) & only(d) & (F.lit(idle) | (F.add_months(d, -1) < F.col("_day"))),
     )
-    return days.withColumn("as_of", F.explode(F.concat(F.array(F.lit(None).cast("date")), served)))
+    alone = F.coalesce(F.col("_previous") <= as_of_bounds(F.col("_day"))[0], F.lit(True))
+    alike = F.lit(not idle) & alone & (F.col("_first") > as_of_bounds(F.array_max("_served"))[1])
+    return (
+        days.withColumn("_served", served)
+        .withColumn("_alike", F.when(alike, F.col("_served")))
+        .withColumn("as_of", F.explode(F.concat(F.array(F.lit(None).cast("date")), F.when(F.col("_alike").isNull(), F.col("_served"))
+                                                .otherwise(F.array().cast("array<date>")))))
+        .withColumn("_alike", F.when(F.col("as_of").isNull(), F.col("_alike")))
+        .drop("_served", "_previous", "_first")
+    )
 
 
 def _with_window_values(dated: DataFrame, keys: list[str]) -> DataFrame:
-    """As-of rows with the running values at both ends of their lookback window ``(y, m]``.
+    """As-of rows with the running values at both ends of their lookback window ``(y, m]``; dates that are alike get theirs from
+    their trading day, so that they needn't be sorted.
 
     Trading days and as-of dates are put in one order, by ``m`` for the window's end and by ``y`` for its start, so
     that each as-of date reads the nearest trading day up to ``m`` and the nearest one after ``y``. Without the latter
@@ -76,11 +90,13 @@ def _with_window_values(dated: DataFrame, keys: list[str]) -> DataFrame:
         .withColumn("_y", F.coalesce(y, "_day"))
         .withColumn("_end", F.last(day_at_m, ignorenulls=True).over(up_to_m))
         .withColumn("_start", F.last(day_after_y, ignorenulls=True).over(after_y))
-        .where(~is_day)
-        .withColumn("_at_m", F.coalesce("_end._upto", none))
-        .withColumn("_at_y", F.col("_start._before"))
-        .withColumn("_peak_from_new_year", F.when(F.col("_end._year") == F.year("_m"), F.col("_end.peak")))
-        .withColumn("_peak_to_year_end", F.when(F.col("_start._year") == F.year("_y"), F.col("_start.peak")))
+        .withColumn("_same", is_day)
+        .withColumn("as_of", F.explode(F.when(is_day, F.col("_alike")).otherwise(F.array("as_of"))))
+        .withColumn("_at_m", F.when(F.col("_same"), F.col("_before")).otherwise(F.coalesce("_end._upto", none)))
+        .withColumn("_at_y", F.when(F.col("_same"), none).otherwise(F.col("_start._before")))
+        .withColumn("_peak_from_new_year", F.when(F.col("_same"), F.col("_peak_before"))
+                    .when(F.col("_end._year") == F.year("_m"), F.col("_end.peak")))
+        .withColumn("_peak_to_year_end", F.when(~F.col("_same") & (F.col("_start._year") == F.year("_y")), F.col("_start.peak")))
     )
 
 
