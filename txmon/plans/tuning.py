@@ -76,7 +76,7 @@ def yearly_thresholds(reg: Registry, segments: DataFrame, years: list[int]) -> D
     for year in years:
         first, last = dt.date(year, 1, 1), dt.date(year, 12, 31)
         segmented = attach_segments(calibration_ledger(reg, first, last), segments)
-        own = long_points(behaviour_comparison(segmented, last, (last - first).days + 1)).withColumn("year", F.lit(year))
+        own = long_points(behaviour_comparison(segmented, last, (last - first).days + 1, every_date=False)).withColumn("year", F.lit(year))
         points = own if points is None else points.unionByName(own)
     return lower_quantiles(points.checkpoint(eager=True), ["metric", *SEGMENT_PAIR, "year"], "increase")
 
