@@ -50,3 +50,11 @@ def test_spread_join_keeps_rows_as_a_left_join_does(spark):
 def test_segments_value_their_ledger_once(spark, sf0001):
     # Both passes over the activity read what was stored, so no table is left to read.
     assert not segments_for(Registry(spark, sf0001)).inputFiles()
+
+
+def test_joined_rows_stay_in_as_many_tasks_as_set(spark):
+    rows = spark.range(1000).selectExpr("cast(id % 50 as string) as holder_id", "cast(id % 7 as string) as fund_id")
+    lookup = spark.range(50).selectExpr("cast(id as string) as holder_id", "id as segment")
+    joined = spread_left_join(rows, lookup, "holder_id", "fund_id")
+    assert joined.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert joined.where("segment = cast(holder_id as long)").count() == 1000
