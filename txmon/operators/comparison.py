@@ -17,8 +17,8 @@ def _mean(total: Column, n: Column) -> Column:
 
 
 def _with_running_values(partials: DataFrame, keys: list[str]) -> DataFrame:
-    """Adds to each key's trading days the year of the next one and the maximum from there to the end of that year (``_later``);
-    the first day also gets its own year and maximum (``_whole``)."""
+    """Adds to each key's trading days its latest one (``_latest``), and the year of the next one and the maximum from there to the
+    end of that year (``_later``); the first day also gets its own year and maximum (``_whole``)."""
     latest_first = Window.partitionBy(*keys).orderBy(F.desc("_day"))
     # The greatest negative year is the earliest, so the maximum is that of the year in which the days begin.
     peak = F.struct((-F.year("_day")).alias("year"), F.col("_peak").alias("peak"))
@@ -27,6 +27,7 @@ def _with_running_values(partials: DataFrame, keys: list[str]) -> DataFrame:
         F.max(peak).over(latest_first.rowsBetween(Window.unboundedPreceding, -1)).alias("_later"),
         F.when(F.lead("_day").over(latest_first).isNull(), F.max(peak).over(latest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
         .alias("_whole"),
+        F.first("_day").over(latest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_latest"),
     )
 
 
@@ -79,7 +80,7 @@ def window_comparison(
     value: str = "amount_usd",
     day: str = "trade_date",
     idle: bool = False,
-    only: Callable[[Column], Column] = lambda d: F.lit(True),
+    only: Callable[[Column], Column] | None = None,
     every_date: bool = True,
 ) -> DataFrame:
     """Trigger and lookback statistics of ``value`` per key for each of ``as_of_days`` dates ending ``as_of_end``.
@@ -98,11 +99,12 @@ def window_comparison(
     changes the windows on three as-of dates: when it enters the trigger window, passes to the lookback window and leaves
     that. These dates are put in order, and running values over them are the windows' statistics until the next such date.
     So the sorted rows are at most three per trading day, whatever the length of the windows and the number of as-of dates,
-    which are only filled in at the end. Sums are exact decimals, so the means do not depend on summation order.
+    which are only filled in at the end, after the ratios are computed once for all of them. Keys that last traded before the first
+    trigger window are left out of that order. Sums are exact decimals, so the means do not depend on summation order.
     """
     end = F.lit(config.as_date(as_of_end)).cast("date")
     start = F.date_sub(end, as_of_days - 1)
-    _, earliest = as_of_bounds(start)
+    before_triggers, earliest = as_of_bounds(start)
 
     kept = rows.where(F.col(day).isNotNull() & (F.col(day) > earliest) & (F.col(day) <= end))
     for k in keys:
@@ -116,28 +118,33 @@ def window_comparison(
     # A trading day becomes up to 31 rows further on, so partitions that look small here are not merged.
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     by_key = partials.repartition(partitions, *keys)
-    values = _with_window_values(_with_as_of_dates(_with_running_values(by_key, keys), end), keys)
+    compared = _with_running_values(by_key, keys).where(F.lit(idle) | (F.col("_latest") > before_triggers))
+    values = _with_window_values(_with_as_of_dates(compared, end), keys)
     first, last = F.greatest("_from", start), F.least(F.date_sub("_next", 1), end)
     stretches = values.where((F.lit(idle) | (F.col("_trigger_days") > 0)) & (first <= last))
+    # Only the first date of a stretch can be a trading day, which alone has a trigger peak; the others are alike.
+    if only is None:
+        dates = F.sequence(first, last if every_date else F.least(last, F.date_add(first, 1)))
+    else:
+        dates = F.filter(F.sequence(first, last), only)
+        dates = dates if every_date else F.slice(dates, 1, 2)
     remaining, passed = F.col("_remaining.of"), F.col("_passed")
     stats = stretches.select(
         *keys,
         F.when(F.col("_step") == 0, F.col("_from")).alias("_traded"),
-        F.filter(F.sequence(first, last), only).alias("_dates"),
+        dates.alias("_dates"),
         rounded(_mean(F.col("_trigger_total"), F.col("_trigger_n"))).alias("trigger_avg"),
         rounded("_peak").alias("_peak"),
         rounded(_mean(F.col("_lookback_total"), F.col("_lookback_n"))).alias("lookback_avg"),
         rounded(F.greatest(F.when(remaining["year"] == -F.year("_y"), remaining["peak"]),
                            F.when(passed["year"] == F.year("_m"), passed["peak"]))).alias("lookback_peak"),
     )
-    # Only the first date of a stretch can be a trading day, which alone has a trigger peak; the others are alike.
-    dates = F.col("_dates") if every_date else F.slice("_dates", 1, 2)
-    return (
-        stats.withColumn("as_of", F.explode(dates))
-        .withColumn("trigger_peak", F.when(F.col("as_of") == F.col("_traded"), F.col("_peak")))
-        .select(
-            *keys, "as_of", "trigger_avg", "trigger_peak", "lookback_avg", "lookback_peak",
-            rounded(increase_ratio("trigger_avg", "lookback_avg", no_history)).alias("increase_avg"),
-            rounded(increase_ratio("trigger_peak", "lookback_peak", no_history)).alias("increase_peak"),
-        )
+    ratios = stats.select(
+        "*", rounded(increase_ratio("trigger_avg", "lookback_avg", no_history)).alias("increase_avg"),
+        rounded(increase_ratio("_peak", "lookback_peak", no_history)).alias("_increase_peak"),
+    )
+    traded = F.col("as_of") == F.col("_traded")
+    return ratios.withColumn("as_of", F.explode("_dates")).select(
+        *keys, "as_of", "trigger_avg", F.when(traded, F.col("_peak")).alias("trigger_peak"), "lookback_avg", "lookback_peak",
+        "increase_avg", F.when(traded, F.col("_increase_peak")).otherwise(F.lit(0.0)).alias("increase_peak"),
     )
