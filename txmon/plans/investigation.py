@@ -50,8 +50,8 @@ def alert_cases_job(spark: SparkSession, folder: str, end="2017-12-31", days: in
     """The cases of a year of as-of dates, each judged over its full lookback year."""
     inputs = DetectionInputs(spark, folder, out or run_folder(spark, "cases")).write()
     last = config.as_date(end)
-    ledger = usd_ledger(inputs.reg, config.CIB, lookback_start(last - dt.timedelta(days=days - 1)), last)
-    comparison = detection_comparison(ledger, inputs.segments(), last, days)
+    ledger = usd_ledger(inputs.reg, config.CIB, lookback_start(last - dt.timedelta(days=days - 1)), last, segments=inputs.segments())
+    comparison = detection_comparison(ledger, end=last, as_of_days=days)
     return alert_cases(_all_raised(comparison, inputs.matrix()))
 
 
