@@ -84,3 +84,9 @@ def test_a_release_admits_the_same_transactions(spark, sf0001, tmp_path):
     assert shared.fund_txns.join(shared.unit_holders, "holder_id").count() == reg.fund_txns.join(reg.unit_holders, "holder_id").count()
     text = spark.createDataFrame([("a spx Migration",), ("none",), (None,)], "remarks string")
     assert [r[0] for r in text.select(release.known_words("remarks")).collect()] == ["MIGRAT SP", "", None]
+
+
+def test_a_monitoring_run_stores_its_ledgers_with_segments(spark, sf0001, tmp_path):
+    monitoring.monitoring_run(spark, sf0001, str(tmp_path))
+    for name in ("ledger_cib", "ledger_detection"):
+        assert spark.read.parquet(f"{tmp_path}/{name}").where("quantitative_segment is not null").count() > 0
