@@ -195,3 +195,9 @@ def test_inputs_count_as_written_only_when_complete(spark, sf0001, tmp_path):
     inputs = DetectionInputs(spark, sf0001, str(tmp_path))
     write_headed(spark.createDataFrame([], schemas.SEGMENTS), inputs.segments_path)
     assert not inputs.written()
+
+
+def test_evidence_and_comparison_read_the_stored_ledger_alone(spark, sf0001, tmp_path):
+    _, segmented, comparison = investigation._detection_run(spark, sf0001, str(tmp_path))
+    read = {*segmented.inputFiles(), *comparison.inputFiles()}
+    assert read and all(f"{tmp_path}/ledger/" in f for f in read)

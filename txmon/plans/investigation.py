@@ -81,9 +81,8 @@ def alert_evidence(segmented: DataFrame, raised: DataFrame) -> DataFrame:
 def _detection_run(spark: SparkSession, folder: str, base: str) -> tuple[DetectionInputs, DataFrame, DataFrame]:
     """Segments and thresholds, the stored detection ledger with segments, and the comparison over it."""
     inputs = DetectionInputs(spark, folder, f"{base}/inputs").write()
-    ledger = write_ledger(usd_ledger(inputs.reg), f"{base}/ledger")
-    comparison = detection_comparison(ledger, inputs.segments())
-    return inputs, attach_segments(ledger, inputs.segments()), comparison
+    segmented = write_ledger(usd_ledger(inputs.reg, segments=inputs.segments()), f"{base}/ledger", schemas.SEGMENTED_LEDGER)
+    return inputs, segmented, detection_comparison(segmented)
 
 
 def alert_evidence_export_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
